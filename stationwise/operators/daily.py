@@ -135,19 +135,20 @@ def fleet_daily_summary(daily: DataFrame) -> DataFrame:
     )
 
 
-# Day-run presets: label and condition over the daily table.
-DAY_RUN_PRESETS: dict[str, Column] = {
-    "rainy": F.col("rain_in") > 0,
-    "dry": F.col("rain_in") == 0,
-    "cold": F.col("min_tempf") <= 45,
-    "windy": F.col("avg_wind_mph") >= 5,
+# Day-run presets: label and SQL predicate over the daily table.
+DAY_RUN_PRESETS: dict[str, str] = {
+    "rainy": "rain_in > 0",
+    "dry": "rain_in = 0",
+    "cold": "min_tempf <= 45",
+    "windy": "avg_wind_mph >= 5",
 }
 
 
-def day_runs(daily: DataFrame, condition: Column, with_rain_total: bool = False) -> DataFrame:
-    """Runs of consecutive spine days meeting ``condition`` (NULL fails): run_id, first_day,
-    last_day, days, and optionally the run's rain total."""
-    labelled = number_runs(daily, KEY, "day", condition, "run_id").filter(F.col("run_id").isNotNull())
+def day_runs(daily: DataFrame, condition: Column | str, with_rain_total: bool = False) -> DataFrame:
+    """Runs of consecutive spine days meeting ``condition`` (a Column or SQL predicate; NULL
+    fails): run_id, first_day, last_day, days, and optionally the run's rain total."""
+    cond = F.expr(condition) if isinstance(condition, str) else condition
+    labelled = number_runs(daily, KEY, "day", cond, "run_id").filter(F.col("run_id").isNotNull())
     aggs = [F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days")]
     if with_rain_total:
         aggs.append(sum_exact(F.col("rain_in"), 3).alias("total_rain_in"))
