@@ -153,3 +153,12 @@ def day_runs(daily: DataFrame, condition: Column | str, with_rain_total: bool =
     if with_rain_total:
         aggs.append(sum_exact(F.col("rain_in"), 3).alias("total_rain_in"))
     return labelled.groupBy(KEY, "run_id").agg(*aggs)
+
+
+def observed_daily_rainfall(readings: DataFrame, tz: str | Column = DEFAULT_TZ) -> DataFrame:
+    """Rainfall per station and local day, for days holding at least one reading."""
+    cur = _with_local_day(bucketed_current(readings), tz)
+    return cur.groupBy(KEY, "day").agg(
+        F.coalesce(F.max("dailyrainin"), F.lit(0.0)).alias("rain_in"),
+        F.count(F.lit(1)).cast("bigint").alias("n_readings"),
+    )

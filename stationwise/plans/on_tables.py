@@ -294,3 +294,86 @@ def nightly_rain_wind_report(spark, tables_dir):
 
 def hourly_conditions_report(spark, tables_dir):
     return reports.hourly_conditions_report(_obs(spark, tables_dir), store.scratch_dir(spark, "hourly"))
+
+
+# Streaming: each query runs to the end of what has landed (available-now trigger)
+# and returns the view or table it maintains.
+
+def _as_stream_source(path: str) -> str:
+    """The file stream source reads folders or globs, not single files: a glob matching
+    exactly ``path``."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _stream_paths(spark, source):
+    from stationwise.streaming.ingest import StreamPaths
+
+    return StreamPaths(
+        source=source,
+        table=store.scratch_dir(spark, "stream-readings"),
+        quarantine=store.scratch_dir(spark, "stream-quarantine"),
+        checkpoint=store.scratch_dir(spark, "stream-checkpoint"),
+    )
+
+
+def stream_ingest_reports(spark, tables_dir):
+    from stationwise.streaming import ingest as si
+
+    paths = _stream_paths(spark, _as_stream_source(f"{tables_dir}/report_log.parquet"))
+    si.run_to_end(si.start_stream_ingest(spark, paths))
+    return si.ingested_readings(spark, paths, existing=_obs(spark, tables_dir))
+
+
+def stream_rejected_reports(spark, tables_dir):
+    from stationwise.streaming import ingest as si
+
+    paths = _stream_paths(spark, _as_stream_source(f"{tables_dir}/report_log.parquet"))
+    si.run_to_end([si.start_reject_stream(spark, paths)])
+    return si.quarantined(spark, paths)
+
+
+def _run_view(spark, tables_dir, view):
+    from stationwise.streaming import views
+
+    work = store.scratch_dir(spark, "view")
+    q = views.start_view(
+        spark, view, _as_stream_source(f"{tables_dir}/observations.parquet"), work, f"{work}-checkpoint"
+    )
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    return work
+
+
+def stream_daily_rainfall(spark, tables_dir):
+    from stationwise.streaming import views
+
+    v = views.daily_rainfall_view()
+    return views.read_view(spark, v, _run_view(spark, tables_dir, v))
+
+
+def stream_hourly_rollup(spark, tables_dir):
+    from stationwise.streaming import views
+
+    v = views.hourly_view()
+    return views.read_view(spark, v, _run_view(spark, tables_dir, v))
+
+
+def stream_ingest_status(spark, tables_dir):
+    from stationwise.streaming import views
+
+    return views.read_status(spark, _run_view(spark, tables_dir, views.status_view()))
+
+
+def stream_outage_alerts(spark, tables_dir):
+    from stationwise.streaming import views
+
+    v = views.outage_view()
+    return views.read_view(spark, v, _run_view(spark, tables_dir, v))
+
+
+def stream_wind_streaks(spark, tables_dir):
+    from stationwise.streaming import views
+
+    v = views.wind_streak_view()
+    return views.read_view(spark, v, _run_view(spark, tables_dir, v))
