@@ -30,9 +30,18 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def _tokens(payload: Column) -> Column:
-    body = F.regexp_replace(payload, r"^[^=]*[/?]", "")
-    return F.split(body, "&", -1)
+# Two '=' inside one token: the report is malformed.
+_TWO_EQUALS_IN_TOKEN = r"=[^&]*="
+# The value of the last dateutc token.
+_LAST_TIME_VALUE = r"(?s)^(?:.*&)?dateutc=([^&]*)"
+
+
+def _count(text: Column, char: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
+
+
+def _body(payload: Column) -> Column:
+    return F.regexp_replace(payload, r"^[^=]*[/?]", "")
 
 
 def _lookup(keys: Column, values: Column, key: str) -> Column:
@@ -41,43 +50,70 @@ def _lookup(keys: Column, values: Column, key: str) -> Column:
     return F.when(pos > 0, F.element_at(values, pos.cast("int")))
 
 
-def _number(text: Column, dtype: T.DataType) -> Column:
-    t = F.trim(text)
-    if isinstance(dtype, T.IntegerType):
-        return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("int"))
-    d = F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+def _typed_measures(df: DataFrame) -> DataFrame:
+    """Adds the 19 typed measures from the reversed key/value arrays.
 
+    Each step is its own projection (look up, trim, read, drop non-finite) so
+    that every intermediate is computed once per row; folded into one nested
+    expression, the lookup would be repeated for each use.
+    """
+    keys, values = F.col("_keys"), F.col("_values")
+    df = df.select("*", *[F.trim(_lookup(keys, values, m)).alias(f"_t_{m}") for m in MEASURE_NAMES])
+    read = []
+    for m, dtype in MEASURES:
+        t = F.col(f"_t_{m}")
+        if isinstance(dtype, T.IntegerType):
+            read.append(F.when(t.rlike(_INTEGER_TEXT), t.try_cast("int")).alias(f"_n_{m}"))
+        else:
+            read.append(F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double")).alias(f"_n_{m}"))
+    df = df.select("*", *read)
+    final = []
+    for m, dtype in MEASURES:
+        n = F.col(f"_n_{m}")
+        if isinstance(dtype, T.IntegerType):
+            final.append(n.alias(m))
+        else:
+            final.append(F.when(~F.isnan(n) & (F.abs(n) != F.lit(float("inf"))), n).alias(m))
+    return df.select("*", *final)
+
+
+def _with_reason(reports: DataFrame) -> DataFrame:
+    """Adds ``_body`` and ``reason`` (NULL for an accepted report), using searches on the
+    body text only, so the check stays cheap wherever the optimizer places it.
+
+    Every token holds exactly one '=' when no token holds two and the body has one
+    '=' per token (one more than it has '&').
+    """
+    df = reports.withColumn("_body", _body(F.col("payload")))
+    body = F.col("_body")
+    text = F.replace(F.regexp_extract(body, _LAST_TIME_VALUE, 1), F.lit("+"), F.lit(" "))
+    good_time = text.rlike(_TIME_TEXT) & text.try_cast("timestamp_ntz").isNotNull()
+    reason = (
+        F.when(body.rlike(_TWO_EQUALS_IN_TOKEN) | (_count(body, "=") != _count(body, "&") + 1), F.lit("bad_token"))
+        .when(~body.rlike(r"(?:^|&)dateutc="), F.lit("missing_time"))
+        .when(~good_time, F.lit("bad_time"))
+    )
+    return df.withColumn("reason", reason)
 
-def _split_report(reports: DataFrame) -> DataFrame:
-    toks = _tokens(F.col("payload"))
-    return reports.withColumn("_tokens", toks).withColumn(
-        "_bad_token", F.exists("_tokens", lambda t: F.size(F.split(t, "=", -1)) != 2)
-    ).withColumn(
+
+def _split_body(df: DataFrame) -> DataFrame:
+    """Adds the body's keys and values, both reversed so the first match is the last one."""
+    toks = F.split(F.col("_body"), "&", -1)
+    return df.withColumn("_tokens", toks).withColumn(
         "_keys", F.reverse(F.transform("_tokens", lambda t: F.substring_index(t, "=", 1)))
     ).withColumn(
         "_values", F.reverse(F.transform("_tokens", lambda t: F.substring(t, F.instr(t, "=") + 1, 1 << 30)))
     )
 
 
-def _time_text(split: Column | None = None) -> Column:
+def _time_text() -> Column:
     raw = _lookup(F.col("_keys"), F.col("_values"), "dateutc")
     return F.replace(raw, F.lit("+"), F.lit(" "))
 
 
-def _reason() -> Column:
-    text = _time_text()
-    good_time = text.rlike(_TIME_TEXT) & text.try_cast("timestamp_ntz").isNotNull()
-    return (
-        F.when(F.col("_bad_token"), F.lit("bad_token"))
-        .when(F.array_position("_keys", F.lit("dateutc")) == 0, F.lit("missing_time"))
-        .when(~F.coalesce(good_time, F.lit(False)), F.lit("bad_time"))
-    )
-
-
 def rejected_reports(reports: DataFrame) -> DataFrame:
     """Reports that cannot become a reading: arrival_seq, payload as landed, reason."""
-    s = _split_report(reports).withColumn("reason", _reason())
+    s = _with_reason(reports)
     return s.filter(F.col("reason").isNotNull()).select("arrival_seq", "payload", "reason")
 
 
@@ -88,17 +124,17 @@ def parse_reports(reports: DataFrame, default_station: str = "default", keep: tu
     ``default_station`` when there is none. ``keep`` names report columns to carry
     along (for example ``received_at``).
     """
-    s = _split_report(reports).withColumn("reason", _reason()).filter(F.col("reason").isNull())
+    s = _split_body(_with_reason(reports).filter(F.col("reason").isNull()))
     keys, values = F.col("_keys"), F.col("_values")
-    passkey = _lookup(keys, values, "PASSKEY")
-    cols = [
+    s = s.withColumn("_passkey", _lookup(keys, values, "PASSKEY"))
+    passkey = F.col("_passkey")
+    head = [
         F.when(passkey.isNotNull(), F.sha2(passkey, 256)).otherwise(F.lit(default_station)).alias("station_id"),
         F.col("arrival_seq"),
         _lookup(keys, values, "stationtype").alias("stationtype"),
         _time_text().try_cast("timestamp_ntz").alias("dateutc"),
     ]
-    cols += [_number(_lookup(keys, values, name), dtype).alias(name) for name, dtype in MEASURES]
-    return s.select(*cols, *keep)
+    return _typed_measures(s).select(*head, *MEASURE_NAMES, *keep)
 
 
 def carry_forward(parsed: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
