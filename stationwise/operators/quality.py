@@ -96,21 +96,20 @@ def arrival_buckets(df: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFram
     ``rows_per_bucket`` rows of the whole table, partitioned by (station, range).
 
     Arrival numbers are shared by all stations, so one station's share of a range
-    never exceeds the range. The width comes from a one-row aggregate joined by
-    broadcast; its size is fixed at one row.
+    never exceeds the range. The smallest number and the width are scalar
+    subqueries over a one-row aggregate, evaluated once, with no join.
     """
     stats = df.agg(
         F.min("arrival_seq").alias("_lo"), F.max("arrival_seq").alias("_hi"), F.count(F.lit(1)).alias("_n")
-    ).select(
-        "_lo",
-        F.greatest(
-            F.lit(1).cast("bigint"),
-            ((F.col("_hi") - F.col("_lo") + 1).cast("double") * rows_per_bucket / F.col("_n")).cast("bigint"),
-        ).alias("_width"),
     )
-    with_width = df.crossJoin(F.broadcast(stats))
-    expr = F.floor((F.col("arrival_seq") - F.col("_lo")) / F.col("_width")).cast("bigint")
-    return bucketed(with_width, KEY, "_abucket", expr).drop("_lo", "_width")
+    n_buckets = F.greatest(F.lit(1.0), F.ceil(F.col("_n") / F.lit(float(rows_per_bucket))).cast("double"))
+    width = F.greatest(
+        F.lit(1).cast("bigint"), F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double") / n_buckets).cast("bigint")
+    )
+    lo = stats.select(F.col("_lo")).scalar()
+    w = stats.select(width).scalar()
+    expr = F.floor((F.col("arrival_seq") - lo) / w).cast("bigint")
+    return bucketed(df, KEY, "_abucket", expr)
 
 
 def late_arrivals(readings: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
