@@ -13,7 +13,7 @@ a station that reports far more than others is still spread over its days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwise.functions.sequence import bucketed
@@ -53,6 +53,14 @@ def upsert_readings(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return current_readings(both)
 
 
-def readings_as_of(readings: DataFrame, as_of_seq: int) -> DataFrame:
-    """The table as it stood once arrival ``as_of_seq`` had been stored."""
-    return current_readings(readings.filter(F.col("arrival_seq") <= F.lit(as_of_seq)))
+def readings_as_of(readings: DataFrame, as_of_seq: int | Column) -> DataFrame:
+    """The table as it stood once arrival ``as_of_seq`` (a number or a scalar Column) had
+    been stored."""
+    bound = F.lit(as_of_seq) if isinstance(as_of_seq, int) else as_of_seq
+    return current_readings(readings.filter(F.col("arrival_seq") <= bound))
+
+
+def midpoint_arrival(readings: DataFrame) -> Column:
+    """The midpoint of the table's arrival numbers, as a scalar subquery."""
+    mid = F.expr("min(arrival_seq) + (max(arrival_seq) - min(arrival_seq)) div 2")
+    return readings.agg(mid.alias("_mid")).scalar()

@@ -254,6 +254,12 @@ def upsert_readings(spark, tables_dir):
     return current.upsert_readings(_obs(spark, tables_dir), ingest.parse_reports(_reports(spark, tables_dir)))
 
 
+def readings_as_of(spark, tables_dir):
+    """The table as it stood halfway through its arrival numbering."""
+    obs = _obs(spark, tables_dir)
+    return current.readings_as_of(obs, current.midpoint_arrival(obs))
+
+
 def scan_readings(spark, tables_dir):
     return tables.scan_readings(spark, f"{tables_dir}/observations.parquet")
 
