@@ -14,6 +14,8 @@ to stay in place; ``bucketed`` does that.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,3 +146,82 @@ def number_runs(df: DataFrame, key: str, order: str, ok: Column, name: str) -> D
         .withColumn(name, F.when(F.col("_ok"), F.col("_n")))
         .drop("_ok", "_start", "_n")
     )
+
+
+def segment_runs(
+    df: DataFrame,
+    key: str,
+    bucket: str,
+    order: str,
+    max_gap_s: int,
+    conditions: dict[str, Column],
+    seconds: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Gaps, segment starts, positions and condition-run numbers in one stitched pass.
+
+    Adds ``prev_<order>``, ``gap_s`` (0 on a key's first row), ``seg_start``,
+    ``reading_no`` and, per condition name, the number of its run (NULL where
+    the condition fails). A run starts where the condition holds and either a
+    segment starts or the previous row failed it; a segment starts at a key's
+    first row and after a gap of ``max_gap_s`` or more. ``seconds(a, b)`` gives
+    the whole seconds from ``a`` to ``b``.
+
+    Everything that does not depend on earlier buckets is computed inside the
+    bucket; one summary row per bucket (its first and last rows, its row count
+    and its run starts after the first row) carries the rest, and one join
+    brings it back.
+    """
+    names = list(conditions)
+    w = _inner(key, bucket, order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = df
+    for n, c in conditions.items():
+        out = out.withColumn(f"_ok_{n}", F.coalesce(c, F.lit(False)))
+    out = out.withColumn("_pos", F.row_number().over(w)).withColumn("_lag_t", F.lag(order).over(w))
+    for n in names:
+        out = out.withColumn(f"_lag_ok_{n}", F.lag(f"_ok_{n}").over(w))
+    inner_seg = F.col("_lag_t").isNotNull() & (seconds(F.col("_lag_t"), F.col(order)) >= F.lit(max_gap_s))
+    out = out.withColumn("_iseg", inner_seg)
+    for n in names:
+        start = F.col("_lag_t").isNotNull() & F.col(f"_ok_{n}") & (F.col("_iseg") | ~F.col(f"_lag_ok_{n}"))
+        out = out.withColumn(f"_ist_{n}", start.cast("bigint"))
+        out = out.withColumn(f"_icnt_{n}", F.sum(f"_ist_{n}").over(upto))
+    edge = F.struct(F.col(order).alias("t"), *[F.col(f"_ok_{n}").alias(n) for n in names])
+    summary = out.groupBy(key, bucket).agg(
+        F.min_by(edge, F.col(order)).alias("_first"),
+        F.max_by(edge, F.col(order)).alias("_last"),
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(f"_ist_{n}").alias(f"_int_{n}") for n in names],
+    )
+    sw = _outer(key, bucket)
+    before = sw.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_prev", F.lag("_last").over(sw))
+    first_seg = F.col("_prev").isNull() | (seconds(F.col("_prev.t"), F.col("_first.t")) >= F.lit(max_gap_s))
+    summary = summary.withColumn("_fseg", first_seg)
+    for n in names:
+        fst = F.col(f"_first.{n}") & (F.col("_fseg") | ~F.coalesce(F.col(f"_prev.{n}"), F.lit(False)))
+        summary = summary.withColumn(f"_fst_{n}", fst.cast("bigint"))
+        summary = summary.withColumn(f"_tot_{n}", F.col(f"_int_{n}") + F.col(f"_fst_{n}"))
+    summary = summary.select(
+        key,
+        bucket,
+        F.col("_prev.t").alias("_prev_t"),
+        "_fseg",
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+        *[F.col(f"_fst_{n}") for n in names],
+        *[F.coalesce(F.sum(f"_tot_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in names],
+    )
+    res = out.join(summary, [key, bucket], "left")
+    first = F.col("_pos") == 1
+    res = res.withColumn(f"prev_{order}", F.when(first, F.col("_prev_t")).otherwise(F.col("_lag_t")))
+    res = res.withColumn(
+        "gap_s", F.coalesce(seconds(F.col(f"prev_{order}"), F.col(order)), F.lit(0).cast("bigint"))
+    )
+    res = res.withColumn("seg_start", F.when(first, F.col("_fseg")).otherwise(F.col("_iseg")))
+    res = res.withColumn("reading_no", F.col("_rows_before") + F.col("_pos"))
+    for n in names:
+        number = F.col(f"_off_{n}") + F.col(f"_fst_{n}") + F.col(f"_icnt_{n}")
+        res = res.withColumn(n, F.when(F.col(f"_ok_{n}"), number))
+    helpers = ["_pos", "_lag_t", "_iseg", "_prev_t", "_fseg", "_rows_before"]
+    helpers += [f"_{p}_{n}" for n in names for p in ("ok", "lag_ok", "ist", "icnt", "fst", "off")]
+    return res.drop(*helpers)
