@@ -374,8 +374,13 @@ def stream_ingest_status(spark, tables_dir):
 def stream_outage_alerts(spark, tables_dir):
     from stationwise.streaming import views
 
-    v = views.outage_view()
-    return views.read_view(spark, v, _run_view(spark, tables_dir, v))
+    work = store.scratch_dir(spark, "outages")
+    source = _as_stream_source(f"{tables_dir}/observations.parquet")
+    q = views.start_outage_view(spark, source, work, f"{work}-checkpoint")
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    return views.read_outages(spark, work)
 
 
 def stream_wind_streaks(spark, tables_dir):

@@ -21,15 +21,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationwise.functions.timecols import hour_start, local_date
+from stationwise.functions.timecols import hour_start, local_date, seconds_between
 from stationwise.operators.current import KEY, current_readings
 from stationwise.operators.daily import observed_daily_rainfall
 from stationwise.operators.hourly import observed_hours
-from stationwise.operators.outages import outages
 from stationwise.operators.quality import STATUS_VALUES
 from stationwise.operators.streaks import wind_streaks
 from stationwise.schema import DEFAULT_MAX_GAP_S, DEFAULT_TZ, READING_COLUMNS, READINGS_SCHEMA
@@ -144,13 +143,88 @@ def read_status(spark: SparkSession, work: str) -> DataFrame:
     return agg.select(KEY, "n_readings", "_l.last_dateutc", *[f"_l.{c}" for c in STATUS_VALUES])
 
 
-def outage_view(max_gap_s: int = DEFAULT_MAX_GAP_S) -> View:
-    """Outages per station; a batch recomputes the stations it touches."""
-    return View(scope=[KEY], touched=lambda b: b.select(KEY), needed_days=None,
-                compute=lambda cur: outages(cur, max_gap_s))
-
-
 def wind_streak_view(tz: str = DEFAULT_TZ) -> View:
     """Top windy spells per station; a batch recomputes the stations it touches."""
     return View(scope=[KEY], touched=lambda b: b.select(KEY), needed_days=None,
                 compute=lambda cur: wind_streaks(cur, tz=tz))
+
+
+# Outages, scoped to (station, UTC day of the outage's end).
+#
+# A reading landing on day d can change the outages that end on d and the one that
+# ends at the station's first reading after d, which lies on d or on the next day
+# with readings. To find that day and the reading just before any day without
+# scanning a station's history, the view keeps a small table of day edges: the
+# first and last current reading of every (station, UTC day), versioned per batch
+# like the results.
+
+OUTAGE_SCOPE = [KEY, "_day"]
+
+
+def _latest(spark: SparkSession, folder: str, scope: list[str]) -> DataFrame:
+    rows = spark.read.parquet(folder)
+    latest = rows.groupBy(*scope).agg(F.max("batch").alias("batch"))
+    return rows.join(latest, scope + ["batch"], "inner").drop("batch")
+
+
+def _apply_outage_batch(work: str, max_gap_s: int):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*READING_COLUMNS).withColumn("_day", F.col("dateutc").cast("date"))
+        rows.write.mode("overwrite").partitionBy("_day").parquet(f"{work}/log/batch={batch_id}")
+        touched = spark.read.parquet(f"{work}/log/batch={batch_id}").select(KEY, "_day").distinct()
+        log = spark.read.parquet(f"{work}/log")
+
+        def current_days(days: DataFrame) -> DataFrame:
+            pruned = log.join(days.select("_day").distinct(), "_day", "left_semi").join(days, OUTAGE_SCOPE, "left_semi")
+            return current_readings(pruned.select(*READING_COLUMNS)).withColumn("_day", F.col("dateutc").cast("date"))
+
+        edges = current_days(touched).groupBy(*OUTAGE_SCOPE).agg(
+            F.min("dateutc").alias("first"), F.max("dateutc").alias("last")
+        )
+        edges.write.mode("overwrite").parquet(f"{work}/edges/batch={batch_id}")
+        # Per station, one row per day with readings: bounded by the time span.
+        days = Window.partitionBy(KEY).orderBy("_day")
+        all_edges = (
+            _latest(spark, f"{work}/edges", OUTAGE_SCOPE)
+            .join(touched.select(KEY).distinct(), KEY, "left_semi")
+            .withColumn("_next_day", F.lead("_day").over(days))
+            .withColumn("_prev_last", F.lag("last").over(days))
+        )
+        hit = all_edges.join(touched, OUTAGE_SCOPE, "left_semi")
+        scopes = hit.select(*OUTAGE_SCOPE).unionByName(
+            hit.filter(F.col("_next_day").isNotNull()).select(KEY, F.col("_next_day").alias("_day"))
+        ).distinct()
+        scopes.write.mode("overwrite").parquet(f"{work}/scopes/batch={batch_id}")
+        scopes = spark.read.parquet(f"{work}/scopes/batch={batch_id}")
+        prev_last = all_edges.join(scopes, OUTAGE_SCOPE, "left_semi").select(*OUTAGE_SCOPE, "_prev_last")
+        cur = current_days(scopes).join(prev_last, OUTAGE_SCOPE, "left")
+        in_day = Window.partitionBy(KEY, "_day").orderBy("dateutc")
+        prev = F.coalesce(F.lag("dateutc").over(in_day), F.col("_prev_last"))
+        found = cur.withColumn("outage_start", prev).withColumn("outage_end", F.col("dateutc"))
+        found = found.withColumn("gap_s", seconds_between(F.col("outage_start"), F.col("outage_end")))
+        found = found.filter(F.col("outage_start").isNotNull() & (F.col("gap_s") >= F.lit(max_gap_s)))
+        found.select(KEY, "_day", "outage_start", "outage_end", "gap_s").write.mode("overwrite").parquet(
+            f"{work}/results/batch={batch_id}"
+        )
+
+    return run
+
+
+def start_outage_view(
+    spark: SparkSession, source: str, work: str, checkpoint: str, max_gap_s: int = DEFAULT_MAX_GAP_S,
+    max_files_per_trigger: int | None = None, available_now: bool = True, interval: str = "0 seconds",
+) -> StreamingQuery:
+    """Live outages of ``max_gap_s`` seconds or more; late readings can split or close them."""
+    w = readings_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(
+        _apply_outage_batch(work, max_gap_s)
+    )
+    w = w.option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
+    return w.start()
+
+
+def read_outages(spark: SparkSession, work: str) -> DataFrame:
+    latest = spark.read.parquet(f"{work}/scopes").groupBy(*OUTAGE_SCOPE).agg(F.max("batch").alias("batch"))
+    results = spark.read.parquet(f"{work}/results")
+    return results.join(latest, OUTAGE_SCOPE + ["batch"], "inner").select(KEY, "outage_start", "outage_end", "gap_s")

@@ -43,7 +43,6 @@ def test_views_equal_batch_under_late_rows(spark, sf001, tmp_path):
         (views.daily_rainfall_view(), None, daily.observed_daily_rainfall(obs)),
         (views.hourly_view(), None, hourly.observed_hours(obs)),
         (views.status_view(), views.read_status, quality.ingest_status(obs)),
-        (views.outage_view(), None, outages.outages(obs)),
         (views.wind_streak_view(), None, streaks.wind_streaks(obs)),
     ]
     for i, (view, reader, want) in enumerate(cases):
@@ -55,6 +54,14 @@ def test_views_equal_batch_under_late_rows(spark, sf001, tmp_path):
         assert spark_rows(got) == spark_rows(want), view.scope
 
 
+def test_outage_view_equals_batch_under_late_rows(spark, sf001, tmp_path):
+    obs = tables.read_observations(spark, os.path.join(sf001, "observations.parquet"))
+    source = land(obs, str(tmp_path / "obs"), 6, "arrival_seq")
+    work = str(tmp_path / "w")
+    views.start_outage_view(spark, source, work, str(tmp_path / "c"), max_files_per_trigger=1).awaitTermination()
+    assert spark_rows(views.read_outages(spark, work)) == spark_rows(outages.outages(obs))
+
+
 def test_outage_filled_by_late_reading_disappears(spark, tmp_path):
     from tests.helpers import readings
 
@@ -62,11 +69,10 @@ def test_outage_filled_by_late_reading_disappears(spark, tmp_path):
     late = readings(spark, [{"dateutc": "2024-01-10 00:03:00", "arrival_seq": 9}])
     src = str(tmp_path / "src")
     early.write.parquet(f"{src}/a")
-    view = views.outage_view()
     work, ckpt = str(tmp_path / "w"), str(tmp_path / "c")
     glob = f"{src}/*/*.parquet"
-    views.start_view(spark, view, glob, work, ckpt).awaitTermination()
-    assert views.read_view(spark, view, work).count() == 1
+    views.start_outage_view(spark, glob, work, ckpt).awaitTermination()
+    assert views.read_outages(spark, work).count() == 1
     late.write.parquet(f"{src}/b")
-    views.start_view(spark, view, glob, work, ckpt).awaitTermination()
-    assert views.read_view(spark, view, work).count() == 0
+    views.start_outage_view(spark, glob, work, ckpt).awaitTermination()
+    assert views.read_outages(spark, work).count() == 0
