@@ -386,5 +386,10 @@ def stream_outage_alerts(spark, tables_dir):
 def stream_wind_streaks(spark, tables_dir):
     from stationwise.streaming import views
 
-    v = views.wind_streak_view()
-    return views.read_view(spark, v, _run_view(spark, tables_dir, v))
+    work = store.scratch_dir(spark, "spells")
+    source = _as_stream_source(f"{tables_dir}/observations.parquet")
+    q = views.start_wind_spell_view(spark, source, work, f"{work}-checkpoint")
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    return views.read_wind_streaks(spark, work)

@@ -30,7 +30,6 @@ from stationwise.operators.current import KEY, current_readings
 from stationwise.operators.daily import observed_daily_rainfall
 from stationwise.operators.hourly import observed_hours
 from stationwise.operators.quality import STATUS_VALUES
-from stationwise.operators.streaks import wind_streaks
 from stationwise.schema import DEFAULT_MAX_GAP_S, DEFAULT_TZ, READING_COLUMNS, READINGS_SCHEMA
 
 
@@ -143,12 +142,6 @@ def read_status(spark: SparkSession, work: str) -> DataFrame:
     return agg.select(KEY, "n_readings", "_l.last_dateutc", *[f"_l.{c}" for c in STATUS_VALUES])
 
 
-def wind_streak_view(tz: str = DEFAULT_TZ) -> View:
-    """Top windy spells per station; a batch recomputes the stations it touches."""
-    return View(scope=[KEY], touched=lambda b: b.select(KEY), needed_days=None,
-                compute=lambda cur: wind_streaks(cur, tz=tz))
-
-
 # Outages, scoped to (station, UTC day of the outage's end).
 #
 # A reading landing on day d can change the outages that end on d and the one that
@@ -228,3 +221,90 @@ def read_outages(spark: SparkSession, work: str) -> DataFrame:
     latest = spark.read.parquet(f"{work}/scopes").groupBy(*OUTAGE_SCOPE).agg(F.max("batch").alias("batch"))
     results = spark.read.parquet(f"{work}/results")
     return results.join(latest, OUTAGE_SCOPE + ["batch"], "inner").select(KEY, "outage_start", "outage_end", "gap_s")
+
+
+# Windy spells, scoped to (station, UTC day of the spell's start).
+#
+# A spell can run for days. Consecutive days with readings are linked when the
+# last reading of one and the first of the next are both windy and less than
+# max_gap_s apart; a spell lies inside one chain of linked days. A batch changes
+# only the edges of the days it touches, hence only the links next to them, so
+# recomputing every chain that holds a touched day or its neighbouring days with
+# readings covers every spell the batch can change. Spells are stored per start
+# day; the top k per station are ranked when the view is read.
+
+def _apply_spell_batch(work: str, max_gap_s: int):
+    from stationwise.operators.streaks import WIND_SPEC, spells
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*READING_COLUMNS).withColumn("_day", F.col("dateutc").cast("date"))
+        rows.write.mode("overwrite").partitionBy("_day").parquet(f"{work}/log/batch={batch_id}")
+        touched = spark.read.parquet(f"{work}/log/batch={batch_id}").select(KEY, "_day").distinct()
+        log = spark.read.parquet(f"{work}/log")
+
+        def current_days(days: DataFrame) -> DataFrame:
+            pruned = log.join(days.select("_day").distinct(), "_day", "left_semi").join(days, OUTAGE_SCOPE, "left_semi")
+            return current_readings(pruned.select(*READING_COLUMNS)).withColumn("_day", F.col("dateutc").cast("date"))
+
+        windy = F.coalesce(F.col("windspeedmph") > 0, F.lit(False))
+        edge = F.struct(F.col("dateutc").alias("t"), windy.alias("ok"))
+        edges = current_days(touched).groupBy(*OUTAGE_SCOPE).agg(
+            F.min_by(edge, F.col("dateutc")).alias("first"), F.max_by(edge, F.col("dateutc")).alias("last")
+        )
+        edges.write.mode("overwrite").parquet(f"{work}/edges/batch={batch_id}")
+        days = Window.partitionBy(KEY).orderBy("_day")
+        linked = (
+            F.lag("last").over(days).isNotNull()
+            & F.lag("last.ok").over(days)
+            & F.col("first.ok")
+            & (seconds_between(F.lag("last.t").over(days), F.col("first.t")) < F.lit(max_gap_s))
+        )
+        chains = (
+            _latest(spark, f"{work}/edges", OUTAGE_SCOPE)
+            .join(touched.select(KEY).distinct(), KEY, "left_semi")
+            .withColumn("_new_chain", (~F.coalesce(linked, F.lit(False))).cast("bigint"))
+            .withColumn("_chain", F.sum("_new_chain").over(days.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_prev_chain", F.lag("_chain").over(days))
+            .withColumn("_next_chain", F.lead("_chain").over(days))
+        )
+        hit = chains.join(touched, OUTAGE_SCOPE, "left_semi")
+        wanted = (
+            hit.select(KEY, F.explode(F.array("_prev_chain", "_chain", "_next_chain")).alias("_chain"))
+            .filter(F.col("_chain").isNotNull())
+            .distinct()
+        )
+        scopes = chains.join(wanted, [KEY, "_chain"], "left_semi").select(*OUTAGE_SCOPE)
+        scopes.write.mode("overwrite").parquet(f"{work}/scopes/batch={batch_id}")
+        scopes = spark.read.parquet(f"{work}/scopes/batch={batch_id}")
+        found = spells(
+            current_days(scopes).drop("_day"), WIND_SPEC["value"], WIND_SPEC["cond"],
+            WIND_SPEC["min_duration_s"], WIND_SPEC["max_places"], max_gap_s,
+        )
+        found.withColumn("_day", F.col("started_utc").cast("date")).write.mode("overwrite").parquet(
+            f"{work}/results/batch={batch_id}"
+        )
+
+    return run
+
+
+def start_wind_spell_view(
+    spark: SparkSession, source: str, work: str, checkpoint: str, max_gap_s: int = DEFAULT_MAX_GAP_S,
+    max_files_per_trigger: int | None = None, available_now: bool = True, interval: str = "0 seconds",
+) -> StreamingQuery:
+    """Live windy spells; late readings can join, split or lengthen them."""
+    w = readings_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(
+        _apply_spell_batch(work, max_gap_s)
+    )
+    w = w.option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
+    return w.start()
+
+
+def read_wind_streaks(spark: SparkSession, work: str, k: int = 5, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The top ``k`` spells per station from the latest version of every start day."""
+    from stationwise.operators.streaks import present, rank_per_station
+
+    latest = spark.read.parquet(f"{work}/scopes").groupBy(*OUTAGE_SCOPE).agg(F.max("batch").alias("batch"))
+    found = spark.read.parquet(f"{work}/results").join(latest, OUTAGE_SCOPE + ["batch"], "inner")
+    return present(rank_per_station(found.drop("batch", "_day"), k), tz)

@@ -43,7 +43,6 @@ def test_views_equal_batch_under_late_rows(spark, sf001, tmp_path):
         (views.daily_rainfall_view(), None, daily.observed_daily_rainfall(obs)),
         (views.hourly_view(), None, hourly.observed_hours(obs)),
         (views.status_view(), views.read_status, quality.ingest_status(obs)),
-        (views.wind_streak_view(), None, streaks.wind_streaks(obs)),
     ]
     for i, (view, reader, want) in enumerate(cases):
         work, ckpt = str(tmp_path / f"w{i}"), str(tmp_path / f"c{i}")
@@ -62,6 +61,31 @@ def test_outage_view_equals_batch_under_late_rows(spark, sf001, tmp_path):
     assert spark_rows(views.read_outages(spark, work)) == spark_rows(outages.outages(obs))
 
 
+def test_wind_spell_view_equals_batch_under_late_rows(spark, sf001, tmp_path):
+    obs = tables.read_observations(spark, os.path.join(sf001, "observations.parquet"))
+    source = land(obs, str(tmp_path / "obs"), 6, "arrival_seq")
+    work = str(tmp_path / "w")
+    views.start_wind_spell_view(spark, source, work, str(tmp_path / "c"), max_files_per_trigger=1).awaitTermination()
+    assert spark_rows(views.read_wind_streaks(spark, work)) == spark_rows(streaks.wind_streaks(obs))
+
+
+def test_late_reading_splits_a_spell(spark, tmp_path):
+    from tests.helpers import readings
+
+    base = [{"dateutc": f"2024-01-10 23:{m:02d}:00", "windspeedmph": 2.0} for m in range(40, 60)]
+    base += [{"dateutc": f"2024-01-11 00:{m:02d}:00", "windspeedmph": 2.0} for m in range(0, 40)]
+    src = str(tmp_path / "src")
+    readings(spark, base).write.parquet(f"{src}/a")
+    work, ckpt, glob = str(tmp_path / "w"), str(tmp_path / "c"), f"{src}/*/*.parquet"
+    views.start_wind_spell_view(spark, glob, work, ckpt).awaitTermination()
+    assert [r.duration_s for r in views.read_wind_streaks(spark, work).collect()] == [3540]
+    # A calm correction at midnight splits it: 23:40-23:59 is too short, 00:01-00:39 remains.
+    calm = readings(spark, [{"dateutc": "2024-01-11 00:00:00", "windspeedmph": 0.0, "arrival_seq": 99}])
+    calm.write.parquet(f"{src}/b")
+    views.start_wind_spell_view(spark, glob, work, ckpt).awaitTermination()
+    assert [r.duration_s for r in views.read_wind_streaks(spark, work).collect()] == [2280]
+
+
 def test_outage_filled_by_late_reading_disappears(spark, tmp_path):
     from tests.helpers import readings
 
