@@ -27,8 +27,11 @@ def bucketed_current(readings: DataFrame) -> DataFrame:
     """Current readings plus ``_day`` (UTC date), hash-partitioned by (station_id, _day).
 
     Applying it to readings that are already current changes nothing, so every
-    analysis can start here whatever table it is given.
+    analysis can start here whatever table it is given. Output of ``prepared``
+    (which carries ``_day``) is passed through as it is.
     """
+    if BUCKET in readings.columns:
+        return readings
     # Keys are never NULL; saying so up front keeps every branch of the plan identical
     # (joins would otherwise push an inferred NULL check into some of them), so the
     # scan and its shuffle are reused instead of repeated.
@@ -64,3 +67,29 @@ def midpoint_arrival(readings: DataFrame) -> Column:
     """The midpoint of the table's arrival numbers, as a scalar subquery."""
     mid = F.expr("min(arrival_seq) + (max(arrival_seq) - min(arrival_seq)) div 2")
     return readings.agg(mid.alias("_mid")).scalar()
+
+
+def prepared(readings: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Current readings written once as a table bucketed by (station_id, UTC day), for jobs
+    that run several analyses over the same readings.
+
+    The table lives in a fresh folder under the session's checkpoint directory
+    (shared storage on a cluster), so the lineage is cut and a lost executor
+    does not rerun the scan. A bucketed scan reports its hash partitioning, so
+    the per-bucket windows and the joins of the analyses read it in place with
+    no further shuffle of the readings. ``buckets`` defaults to the session's
+    shuffle partition count.
+    """
+    import uuid
+
+    from stationwise.sources.store import scratch_dir
+
+    spark = readings.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = readings.filter(F.col(KEY).isNotNull() & F.col("dateutc").isNotNull())
+    df = keyed.withColumn(BUCKET, F.col("dateutc").cast("date")).repartition(n, KEY, BUCKET)
+    w = Window.partitionBy(KEY, BUCKET, "dateutc").orderBy(F.col("arrival_seq").desc())
+    cur = df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    name = f"prepared_readings_{uuid.uuid4().hex}"
+    cur.write.bucketBy(n, KEY, BUCKET).option("path", scratch_dir(spark, "prepared")).saveAsTable(name)
+    return spark.table(name)

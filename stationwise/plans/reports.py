@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationwise.operators.current import prepared
 from stationwise.operators.daily import daily_rainfall, monthly_rain_days, rainiest_days
 from stationwise.operators.hourly import (
     HOUR_RUN_PRESETS,
@@ -43,8 +44,10 @@ def nightly_rain_wind_report(
     """Counts, segments, run labels, daily rainfall, monthly rain days and rainiest days
     are written under ``out``; the top wind and rain spells are returned, tagged by kind.
 
-    The daily table is written once and read back for the two reports built on it.
+    The current readings are prepared once (one scan, one shuffle, checkpointed);
+    the daily table is written once and read back for the two reports built on it.
     """
+    readings = prepared(readings)
     _write(count_readings(readings), out, "count_readings")
     _write(outage_segments(readings, max_gap_s), out, "outage_segments")
     _write(label_runs(readings, max_gap_s), out, "label_runs")
@@ -74,6 +77,7 @@ def hourly_conditions_report(
     The hourly table is built once (written and read back when ``out`` is given)
     and every other report reads it.
     """
+    readings = prepared(readings)
     hourly = hourly_rollup(readings, since)
     if out is not None:
         _write(hourly, out, "hourly_rollup")
