@@ -156,12 +156,14 @@ def segment_runs(
     max_gap_s: int,
     conditions: dict[str, Column],
     seconds: Callable[[Column, Column], Column],
+    with_segment_start: bool = False,
 ) -> DataFrame:
     """Gaps, segment starts, positions and condition-run numbers in one stitched pass.
 
     Adds ``prev_<order>``, ``gap_s`` (0 on a key's first row), ``seg_start``,
     ``reading_no`` and, per condition name, the number of its run (NULL where
-    the condition fails). A run starts where the condition holds and either a
+    the condition fails), and with ``with_segment_start`` the ``segment_start`` of
+    each row. A run starts where the condition holds and either a
     segment starts or the previous row failed it; a segment starts at a key's
     first row and after a gap of ``max_gap_s`` or more. ``seconds(a, b)`` gives
     the whole seconds from ``a`` to ``b``.
@@ -182,6 +184,7 @@ def segment_runs(
         out = out.withColumn(f"_lag_ok_{n}", F.lag(f"_ok_{n}").over(w))
     inner_seg = F.col("_lag_t").isNotNull() & (seconds(F.col("_lag_t"), F.col(order)) >= F.lit(max_gap_s))
     out = out.withColumn("_iseg", inner_seg)
+    out = out.withColumn("_iseg_t", F.max(F.when(F.col("_iseg"), F.col(order))).over(upto))
     for n in names:
         start = F.col("_lag_t").isNotNull() & F.col(f"_ok_{n}") & (F.col("_iseg") | ~F.col(f"_lag_ok_{n}"))
         out = out.withColumn(f"_ist_{n}", start.cast("bigint"))
@@ -191,6 +194,7 @@ def segment_runs(
         F.min_by(edge, F.col(order)).alias("_first"),
         F.max_by(edge, F.col(order)).alias("_last"),
         F.count(F.lit(1)).alias("_rows"),
+        F.max(F.when(F.col("_iseg"), F.col(order))).alias("_last_iseg_t"),
         *[F.sum(f"_ist_{n}").alias(f"_int_{n}") for n in names],
     )
     sw = _outer(key, bucket)
@@ -198,6 +202,8 @@ def segment_runs(
     summary = summary.withColumn("_prev", F.lag("_last").over(sw))
     first_seg = F.col("_prev").isNull() | (seconds(F.col("_prev.t"), F.col("_first.t")) >= F.lit(max_gap_s))
     summary = summary.withColumn("_fseg", first_seg)
+    own_last_start = F.coalesce(F.col("_last_iseg_t"), F.when(F.col("_fseg"), F.col("_first.t")))
+    summary = summary.withColumn("_own_seg_t", own_last_start)
     for n in names:
         fst = F.col(f"_first.{n}") & (F.col("_fseg") | ~F.coalesce(F.col(f"_prev.{n}"), F.lit(False)))
         summary = summary.withColumn(f"_fst_{n}", fst.cast("bigint"))
@@ -207,6 +213,8 @@ def segment_runs(
         bucket,
         F.col("_prev.t").alias("_prev_t"),
         "_fseg",
+        F.col("_first.t").alias("_first_t"),
+        F.last("_own_seg_t", ignorenulls=True).over(before).alias("_carry_seg_t"),
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
         *[F.col(f"_fst_{n}") for n in names],
         *[F.coalesce(F.sum(f"_tot_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in names],
@@ -219,9 +227,14 @@ def segment_runs(
     )
     res = res.withColumn("seg_start", F.when(first, F.col("_fseg")).otherwise(F.col("_iseg")))
     res = res.withColumn("reading_no", F.col("_rows_before") + F.col("_pos"))
+    if with_segment_start:
+        seg = F.coalesce(
+            F.col("_iseg_t"), F.when(F.col("_fseg"), F.col("_first_t")), F.col("_carry_seg_t")
+        )
+        res = res.withColumn("segment_start", seg)
     for n in names:
         number = F.col(f"_off_{n}") + F.col(f"_fst_{n}") + F.col(f"_icnt_{n}")
         res = res.withColumn(n, F.when(F.col(f"_ok_{n}"), number))
-    helpers = ["_pos", "_lag_t", "_iseg", "_prev_t", "_fseg", "_rows_before"]
+    helpers = ["_pos", "_lag_t", "_iseg", "_iseg_t", "_prev_t", "_fseg", "_first_t", "_carry_seg_t", "_rows_before"]
     helpers += [f"_{p}_{n}" for n in names for p in ("ok", "lag_ok", "ist", "icnt", "fst", "off")]
     return res.drop(*helpers)
