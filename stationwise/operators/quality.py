@@ -156,9 +156,9 @@ def stale_stations(readings: DataFrame, stations: DataFrame, stale_after_s: int
     """Registered stations whose latest reading is more than ``stale_after_s`` seconds before
     the fleet's latest reading, or that never reported."""
     last = bucketed_current(readings).groupBy(KEY).agg(F.max("dateutc").alias("last_dateutc"))
-    fleet = last.agg(F.max("last_dateutc").alias("_fleet_last"))
-    joined = stations.select(KEY, "tz").join(last, KEY, "left").crossJoin(F.broadcast(fleet))
-    silent = seconds_between(F.col("last_dateutc"), F.col("_fleet_last"))
+    fleet_last = last.agg(F.max("last_dateutc")).scalar()
+    joined = stations.select(KEY, "tz").join(last, KEY, "left")
+    silent = seconds_between(F.col("last_dateutc"), fleet_last)
     return joined.filter(F.col("last_dateutc").isNull() | (silent > F.lit(stale_after_s))).select(
         KEY, "tz", "last_dateutc", F.when(F.col("last_dateutc").isNotNull(), silent).alias("silent_s")
     )

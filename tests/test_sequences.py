@@ -124,7 +124,24 @@ def test_latest_arrival_wins_whole_row(spark):
 
 
 def test_empty_input_gives_empty_results(spark):
+    from stationwise.operators import approx, quality
+
     empty = readings(spark, [])
-    for df in [runs.label_runs(empty), streaks.wind_streaks(empty), daily.daily_rollup(empty),
-               hourly.hourly_rollup(empty), outages.outage_segments(empty)]:
+    day = daily.daily_rollup(empty)
+    hours = hourly.hourly_rollup(empty)
+    results = [
+        runs.label_runs(empty), streaks.wind_streaks(empty), streaks.rain_streaks(empty),
+        streaks.fleet_streaks(empty, streaks.WIND_SPEC), outages.outage_segments(empty),
+        outages.assign_segments(empty), outages.segment_stats(empty), outages.longest_outages(empty),
+        outages.reading_gaps(empty), day, daily.daily_rainfall(empty), daily.day_spine(empty),
+        daily.monthly_rain_days(day), daily.rainiest_days(day), daily.fleet_daily_summary(day),
+        daily.day_runs(day, daily.DAY_RUN_PRESETS["dry"]), hours, hourly.hour_spine(empty),
+        hourly.hourly_extremes(hours), hourly.rainy_hour_runs(hours),
+        hourly.threshold_hour_runs(hours, hourly.HOUR_RUN_PRESETS["warm"], "warm"),
+        quality.count_readings(empty), quality.ingest_status(empty), quality.correction_audit(empty),
+        quality.reading_quality_summary(empty), quality.late_arrivals(empty), quality.reporting_cadence(empty),
+        quality.station_extremes(empty), approx.approx_daily_wind_quantiles(empty),
+        approx.approx_active_stations_hourly(empty),
+    ]
+    for df in results:
         assert df.count() == 0
