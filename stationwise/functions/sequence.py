@@ -57,32 +57,6 @@ def previous_row(
     return out.drop("_prev_bucket", *[f"_lag_{c}" for c in names])
 
 
-def running_counts(
-    df: DataFrame, key: str, bucket: str, order: str, flags: dict[str, Column]
-) -> DataFrame:
-    """Adds, for each ``name -> flag``, the number of rows of ``key`` up to and including this
-    one in ``order`` where the flag holds (NULL counts as false)."""
-    w = _inner(key, bucket, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df
-    for name, flag in flags.items():
-        out = out.withColumn(f"_f_{name}", F.coalesce(flag, F.lit(False)).cast("bigint"))
-    local = out
-    for name in flags:
-        local = local.withColumn(f"_l_{name}", F.sum(f"_f_{name}").over(w))
-    before = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    summary = out.groupBy(key, bucket).agg(*[F.sum(f"_f_{n}").alias(f"_n_{n}") for n in flags])
-    summary = summary.select(
-        key,
-        bucket,
-        *[F.coalesce(F.sum(f"_n_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in flags],
-    )
-    res = local.join(summary, [key, bucket], "left")
-    for name in flags:
-        res = res.withColumn(name, F.col(f"_l_{name}") + F.col(f"_o_{name}"))
-    drop = [f"_{p}_{n}" for n in flags for p in ("f", "l", "o")]
-    return res.drop(*drop)
-
-
 def running_last(
     df: DataFrame, key: str, bucket: str, order: str, cols: dict[str, Column]
 ) -> DataFrame:
