@@ -137,14 +137,17 @@ def parse_reports(reports: DataFrame, default_station: str = "default", keep: tu
     return _typed_measures(s).select(*head, *MEASURE_NAMES, *keep)
 
 
-def carry_forward(parsed: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def carry_forward(
+    parsed: DataFrame, rows_per_bucket: int = 1_000_000, numbering: DataFrame | None = None
+) -> DataFrame:
     """Fills each missing measure from the same station's most recent earlier report with a
     value, in arrival order (not time order); station, arrival, type and time are kept.
 
     Runs per (station, arrival range) with the ranges stitched, so no station's
-    whole history lands in one task.
+    whole history lands in one task. ``numbering`` (for example the raw reports)
+    sizes the ranges without parsing twice.
     """
-    b = arrival_buckets(parsed, rows_per_bucket)
+    b = arrival_buckets(parsed, rows_per_bucket, numbering)
     filled = running_last(b, "station_id", "_abucket", "arrival_seq", {f"_fill_{m}": F.col(m) for m in MEASURE_NAMES})
     out = [F.col(c) for c in READING_COLUMNS[:4]] + [F.col(f"_fill_{m}").alias(m) for m in MEASURE_NAMES]
     return filled.select(*out)

@@ -91,15 +91,19 @@ def reading_quality_summary(readings: DataFrame, cutoff: str = "2023-01-01 00:00
     )
 
 
-def arrival_buckets(df: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def arrival_buckets(
+    df: DataFrame, rows_per_bucket: int = 1_000_000, numbering: DataFrame | None = None
+) -> DataFrame:
     """Adds ``_abucket``: equal-width ranges of arrival_seq sized so that a range holds about
     ``rows_per_bucket`` rows of the whole table, partitioned by (station, range).
 
     Arrival numbers are shared by all stations, so one station's share of a range
     never exceeds the range. The smallest number and the width are scalar
-    subqueries over a one-row aggregate, evaluated once, with no join.
+    subqueries over a one-row aggregate, evaluated once, with no join. They can
+    come from ``numbering``, any table sharing the arrival numbering (such as the
+    raw reports, cheaper to scan than parsed ones); any range gives right results.
     """
-    stats = df.agg(
+    stats = (numbering if numbering is not None else df).agg(
         F.min("arrival_seq").alias("_lo"), F.max("arrival_seq").alias("_hi"), F.count(F.lit(1)).alias("_n")
     )
     n_buckets = F.greatest(F.lit(1.0), F.ceil(F.col("_n") / F.lit(float(rows_per_bucket))).cast("double"))

@@ -39,6 +39,6 @@ def batch_ingest_reports(
     rejected_reports(reports).write.mode("overwrite").parquet(paths.quarantine)
     parsed = parse_reports(reports, default_station)
     if fill_missing:
-        parsed = carry_forward(parsed)
+        parsed = carry_forward(parsed, numbering=reports.select("arrival_seq"))
     write_current(upsert_readings(existing, parsed), paths.table, mode="overwrite")
     return read_table(spark, paths.table).select(*READING_COLUMNS)

@@ -247,7 +247,8 @@ def rejected_reports(spark, tables_dir):
 
 
 def carry_forward(spark, tables_dir):
-    return ingest.carry_forward(ingest.parse_reports(_reports(spark, tables_dir)))
+    reports_ = _reports(spark, tables_dir)
+    return ingest.carry_forward(ingest.parse_reports(reports_), numbering=reports_.select("arrival_seq"))
 
 
 def upsert_readings(spark, tables_dir):
