@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationwise.operators.current import upsert_readings
 from stationwise.operators.ingest import carry_forward, parse_reports, rejected_reports
 from stationwise.sources.store import read_table, write_current
 from stationwise.sources.tables import scan_reports
@@ -40,5 +39,8 @@ def batch_ingest_reports(
     parsed = parse_reports(reports, default_station)
     if fill_missing:
         parsed = carry_forward(parsed, numbering=reports.select("arrival_seq"))
-    write_current(upsert_readings(existing, parsed), paths.table, mode="overwrite")
+    # The writer applies the latest-arrival rule itself, in the same shuffle that lays out
+    # the files, so the merge is just a union here.
+    merged = existing.select(*READING_COLUMNS).unionByName(parsed.select(*READING_COLUMNS))
+    write_current(merged, paths.table, mode="overwrite")
     return read_table(spark, paths.table).select(*READING_COLUMNS)

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationwise.operators.current import current_readings
 from stationwise.schema import READING_COLUMNS, READINGS_SCHEMA
 
 PARTITION = "month_utc"
@@ -42,13 +41,21 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_current(readings: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Writes the current readings of ``readings`` to ``path``, clustered for pruning: range
-    partitions over (month, station, time) keep a hot station split over many files and
-    sorted, so Parquet row-group statistics prune by station and time."""
-    cur = with_month(current_readings(readings))
+    """Writes the current readings of ``readings`` to ``path``, clustered for pruning.
+
+    One range shuffle over (month, station, time) does both jobs: every version of
+    a key lands in the same task, where the latest-arrival rule keeps one, and
+    each task holds a contiguous stretch of a month, so a busy station is split
+    over many sorted files whose row-group statistics prune by station and time.
+    """
+    keyed = with_month(readings.select(*READING_COLUMNS)).filter(
+        F.col("station_id").isNotNull() & F.col("dateutc").isNotNull()
+    )
+    spread = keyed.repartitionByRange(PARTITION, "station_id", "dateutc")
+    w = Window.partitionBy(PARTITION, "station_id", "dateutc").orderBy(F.col("arrival_seq").desc())
+    cur = spread.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
     (
-        cur.repartitionByRange(PARTITION, "station_id", "dateutc")
-        .sortWithinPartitions(PARTITION, "station_id", "dateutc")
+        cur.sortWithinPartitions(PARTITION, "station_id", "dateutc")
         .write.mode(mode)
         .partitionBy(PARTITION)
         .parquet(path)
