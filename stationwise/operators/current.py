@@ -78,7 +78,12 @@ def prepared(readings: DataFrame, buckets: int | None = None) -> DataFrame:
     does not rerun the scan. A bucketed scan reports its hash partitioning, so
     the per-bucket windows and the joins of the analyses read it in place with
     no further shuffle of the readings. ``buckets`` defaults to the session's
-    shuffle partition count.
+    shuffle partition count. The table is registered in the session catalog
+    under a unique name.
+
+    It holds current readings only, so queries about stored versions
+    (``readings_as_of``, ``correction_audit``, ``late_arrivals``) must be given
+    the raw log instead.
     """
     import uuid
 
