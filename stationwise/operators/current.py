@@ -5,15 +5,18 @@ with a later ``arrival_seq`` and exact replays repeat rows. The current
 reading of a key is its row with the largest ``arrival_seq``, taken whole,
 NULLs included.
 
-The dedup runs after a single hash repartition on ``(station_id, UTC day)``.
-That partitioning is what every ordered per-station scan downstream needs,
-so gap, segment and run computations reuse it without another shuffle, and
-a station that reports far more than others is still spread over its days.
+The rule is an aggregate per key, so copies collapse map-side (a partial
+aggregate in each scan task) before any row is shuffled: a key re-sent or
+replayed any number of times sends at most one row per scan task to the
+merge. The current rows are then hash-partitioned by ``(station_id, UTC
+day)``, which is what every ordered per-station scan downstream needs, so
+gap, segment and run computations reuse it without another shuffle, and a
+station that reports far more than others is still spread over its days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.functions.sequence import bucketed
@@ -32,13 +35,26 @@ def bucketed_current(readings: DataFrame) -> DataFrame:
     """
     if BUCKET in readings.columns:
         return readings
+    return bucketed(latest_per_key(readings), KEY, BUCKET, F.col("dateutc").cast("date"))
+
+
+def latest_per_key(readings: DataFrame) -> DataFrame:
+    """The whole row of the largest ``arrival_seq`` per (station_id, dateutc), as one aggregate.
+
+    ``max_by`` over the rest of the row is merged partially in every scan task
+    before the shuffle on the key, so a hot group of copies never reaches one
+    task whole. A version without an arrival number loses to any version with
+    one, but a key whose versions all lack it still keeps a row.
+    """
     # Keys are never NULL; saying so up front keeps every branch of the plan identical
     # (joins would otherwise push an inferred NULL check into some of them), so the
     # scan and its shuffle are reused instead of repeated.
     keyed = readings.filter(F.col(KEY).isNotNull() & F.col("dateutc").isNotNull())
-    df = bucketed(keyed, KEY, BUCKET, F.col("dateutc").cast("date"))
-    w = Window.partitionBy(KEY, BUCKET, "dateutc").orderBy(F.col("arrival_seq").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    cols = readings.columns
+    rest = [c for c in cols if c not in (KEY, "dateutc")]
+    order = F.coalesce(F.col("arrival_seq"), F.lit(-(2**63)).cast("long"))
+    latest = keyed.groupBy(KEY, "dateutc").agg(F.max_by(F.struct(*rest), order).alias("_row"))
+    return latest.select(*[c if c in (KEY, "dateutc") else F.col("_row")[c].alias(c) for c in cols])
 
 
 def current_readings(readings: DataFrame) -> DataFrame:
@@ -91,10 +107,7 @@ def prepared(readings: DataFrame, buckets: int | None = None) -> DataFrame:
 
     spark = readings.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = readings.filter(F.col(KEY).isNotNull() & F.col("dateutc").isNotNull())
-    df = keyed.withColumn(BUCKET, F.col("dateutc").cast("date")).repartition(n, KEY, BUCKET)
-    w = Window.partitionBy(KEY, BUCKET, "dateutc").orderBy(F.col("arrival_seq").desc())
-    cur = df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    cur = latest_per_key(readings).withColumn(BUCKET, F.col("dateutc").cast("date")).repartition(n, KEY, BUCKET)
     name = f"prepared_readings_{uuid.uuid4().hex}"
     cur.write.bucketBy(n, KEY, BUCKET).option("path", scratch_dir(spark, "prepared")).saveAsTable(name)
     return spark.table(name)
