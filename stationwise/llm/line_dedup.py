@@ -5,6 +5,8 @@ Everything here is DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,24 +23,32 @@ def _lines(text: str) -> Column:
 
 
 def _doubled(ranks: Column, n: int) -> Column:
-    """The ranks of suffixes for 2n lines from those for n; null where fewer are left."""
+    """Ranks and word counts for 2n lines from those for n; null where fewer are left."""
 
     def double(x: Column, i: Column) -> Column:
         y = F.get(ranks, i + n)
-        return F.when(x.isNotNull() & y.isNotNull(), _name(x["a"], x["b"], y["a"], y["b"]))
+        both = F.struct(_name(x["id"], y["id"]).alias("id"), (x["words"] + y["words"]).alias("words"))
+        return F.when(x.isNotNull() & y.isNotNull(), both)
 
     return F.transform(ranks, double)
 
 
-def _enough(words: Column, least: int) -> Column:
-    """How many leading elements of ``words`` it takes to add up to ``least``; 0 if all don't."""
-    start = F.struct(F.lit(0).alias("total"), F.lit(0).alias("taken"))
+def _short_of(ranks: Column, steps: int, least: int, at: Callable[[Column, int], Column]) -> Column:
+    """How many lines it takes at most to have fewer than ``least`` words.
+
+    Adds 2 ** k lines at a time, the longest first, as long as they don't suffice. ``at`` tells
+    where the next 2 ** k lines start, given how many there are already.
+    """
+    state = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("words"))
+    sizes = F.array(*(F.struct(F.lit(k).alias("k"), F.lit(2**k).alias("n")) for k in reversed(range(steps + 1))))
 
-    def take(state: Column, n: Column) -> Column:
-        more = F.struct((state["total"] + n).alias("total"), (state["taken"] + 1).alias("taken"))
-        return F.when(state["total"] >= least, state).otherwise(more)
+    def add(s: Column, size: Column) -> Column:
+        start = at(s["lines"], size["n"])
+        words = s["words"] + F.when(start >= 0, F.get(F.get(ranks, size["k"]), start)["words"])
+        more = F.struct((s["lines"] + size["n"]).alias("lines"), words.alias("words"))
+        return F.when(words < least, more).otherwise(s)
 
-    return F.aggregate(words, start, take, lambda s: F.when(s["total"] >= least, s["taken"]).otherwise(0))
+    return F.aggregate(sizes, state, add, lambda s: s["lines"])
 
 
 def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
@@ -63,17 +73,19 @@ def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
             lambda line: line["words"] > 0,
         ).alias("lines"),
     ).where(F.size("lines") > 0)
-    ranked = lines.select("doc_id", "text_hash", "lines", F.col("lines.words").alias("words"), F.col("lines.id").alias("rank0"))
+    rank = F.transform("lines", lambda line: F.struct(line["id"].alias("id"), line["words"].alias("words")))
+    ranked = lines.select("doc_id", "text_hash", F.col("lines.at").alias("at"), rank.alias("rank0"))
     steps = (min_words - 1).bit_length()  # a run has at most as many lines as words
     for k in range(1, steps + 1):
         ranked = ranked.withColumn(f"rank{k}", _doubled(F.col(f"rank{k - 1}"), 2 ** (k - 1)))
     ranked = ranked.withColumn("ranks", F.array(*(f"rank{k}" for k in range(steps + 1))))
 
+    ranks, at = F.col("ranks"), F.col("at")
+
     def run(first: Column, size: Column) -> Column:
         k = F.length(F.bin(size)) - 1  # the longest prefix of 2 ** k lines within the run
-        rank = F.get(F.col("ranks"), k)
-        x, y = F.get(rank, first), F.get(rank, first + size - F.pow(F.lit(2), k).cast("int"))
-        name, at = _name(size, x["a"], x["b"], y["a"], y["b"]), F.col("lines.at")
+        rank = F.get(ranks, k)
+        name = _name(size, F.get(rank, first)["id"], F.get(rank, first + size - F.pow(F.lit(2), k).cast("int"))["id"])
         return F.struct(
             name["a"].alias("a"),
             name["b"].alias("b"),
@@ -81,16 +93,19 @@ def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
             F.get(at, first + size - 1).alias("stop"),
         )
 
-    def onward(_: Column, i: Column) -> Column:
-        size = _enough(F.slice("words", i + 1, F.lit(min_words)), min_words)
-        return F.when(size > 0, run(i, size))
 
-    def back(_: Column, i: Column) -> Column:
-        until = F.least(i + 1, F.lit(min_words))
-        size = _enough(F.reverse(F.slice("words", i + 2 - until, until)), min_words)
-        return F.when(size > 0, run(i + 1 - size, size))
+    def sizes(start: Callable[[Column, Column, Column], Column]) -> Column:
+        def size(line: Column, i: Column) -> Column:
+            short = _short_of(ranks, steps, min_words, lambda lines, n: start(i, lines, n))
+            return F.when(line["words"] >= min_words, 1).otherwise(short + 1)
+
+        return F.transform("rank0", size)
 
-    both = F.concat(F.transform("words", onward), F.transform("words", back))
+    onward, back = sizes(lambda i, lines, n: i + lines), sizes(lambda i, lines, n: i + 1 - lines - n)
+    both = F.concat(
+        F.transform(onward, lambda size, i: F.when(i + size <= F.size(at), run(i, size))),
+        F.transform(back, lambda size, i: F.when(i + 1 >= size, run(i + 1 - size, size))),
+    )
     return ranked.select("doc_id", "text_hash", F.explode(F.array_distinct(F.array_compact(both))).alias("run")).select(
         "doc_id", "text_hash", "run.*"
     )
