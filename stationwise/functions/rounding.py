@@ -10,16 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DEC = "decimal(24,8)"
+_DEC = "decimal(38,18)"
 
 
 def as_decimal(c: Column) -> Column:
     return c.try_cast(_DEC)
 
 
+def _or_double(exact: Column, c: Column, double: Column) -> Column:
+    """``exact`` if all values of ``c`` and the result fit a decimal; else ``double``.
+
+    Only values from 1e20 on do not fit, and a double has no decimals to round there.
+    """
+    return F.coalesce(F.when(F.count(as_decimal(c)) == F.count(c), exact.cast("double")), double)
+
+
 def round_exact(c: Column, places: int) -> Column:
     """Scalar: ``c`` rounded half up to ``places`` decimals."""
-    return F.round(as_decimal(c), places).cast("double")
+    return F.coalesce(F.round(as_decimal(c), places).cast("double"), c.cast("double"))
 
 
 def mean_exact(c: Column, places: int) -> Column:
@@ -29,14 +37,16 @@ def mean_exact(c: Column, places: int) -> Column:
     about 16 decimals before the final rounding.
     """
     v = as_decimal(c)
-    return F.round(F.try_divide(F.sum(v), F.count(v).cast("decimal(20,0)")), places).cast("double")
+    exact = F.round(F.try_divide(F.try_sum(v), F.count(v).cast("decimal(20,0)")), places)
+    return _or_double(exact, c, F.avg(c))
 
 
 def sum_exact(c: Column, places: int) -> Column:
     """Aggregate: sum rounded half up to ``places`` decimals."""
-    return F.round(F.sum(as_decimal(c)), places).cast("double")
+    return _or_double(F.round(F.try_sum(as_decimal(c)), places), c, F.sum(c))
 
 
 def range_exact(c: Column, places: int) -> Column:
     """Aggregate: largest minus smallest value, rounded half up; NULL without values."""
-    return F.round(F.max(as_decimal(c)) - F.min(as_decimal(c)), places).cast("double")
+    v = as_decimal(c)
+    return _or_double(F.round(F.try_subtract(F.max(v), F.min(v)), places), c, F.max(c) - F.min(c))

@@ -8,9 +8,8 @@ NULLs included.
 The rule is an aggregate per key, so copies collapse map-side (a partial
 aggregate in each scan task) before any row is shuffled: a key re-sent or
 replayed any number of times sends at most one row per scan task to the
-merge. The current rows are then hash-partitioned by ``(station_id, UTC
-day)``, which is what every ordered per-station scan downstream needs, so
-gap, segment and run computations reuse it without another shuffle, and a
+merge. For ordered scans, the current rows are then hash-partitioned by
+``(station_id, UTC day)``, which every such scan per station needs, so gap, segment and run computations reuse it without another shuffle, and a
 station that reports far more than others is still spread over its days.
 """
 
@@ -24,26 +23,28 @@ from stationwise.schema import READING_COLUMNS
 
 KEY = "station_id"
 BUCKET = "_day"
+PREPARED = "_prepared_current_readings"  # marks the tables that ``prepared`` returns
 
 
 def bucketed_current(readings: DataFrame) -> DataFrame:
     """Current readings plus ``_day`` (UTC date), hash-partitioned by (station_id, _day).
 
     Applying it to readings that are already current changes nothing, so every
-    analysis can start here whatever table it is given. Output of ``prepared``
-    (which carries ``_day``) is passed through as it is.
+    analysis can start here whatever table it is given. Output of ``prepared``,
+    which is marked as such, is not worked on again.
     """
-    if BUCKET in readings.columns:
-        return readings
+    if PREPARED in readings.columns:
+        return readings.drop(PREPARED)
     return bucketed(latest_per_key(readings), KEY, BUCKET, F.col("dateutc").cast("date"))
 
 
 def latest_per_key(readings: DataFrame) -> DataFrame:
     """The whole row of the largest ``arrival_seq`` per (station_id, dateutc), as one aggregate.
 
-    ``max_by`` over the rest of the row is merged partially in every scan task
-    before the shuffle on the key, so a hot group of copies never reaches one
-    task whole. A version without an arrival number loses to any version with
+    ``max_by`` is merged partially in every scan task before the shuffle on the
+    key, so a hot group of copies never reaches one task whole. Each column has
+    its own, so columns that a query does not use are neither read nor moved;
+    as rows of one arrival are copies, the row still comes whole. A version without an arrival number loses to any version with
     one, but a key whose versions all lack it still keeps a row.
     """
     # Keys are never NULL; saying so up front keeps every branch of the plan identical
@@ -53,13 +54,13 @@ def latest_per_key(readings: DataFrame) -> DataFrame:
     cols = readings.columns
     rest = [c for c in cols if c not in (KEY, "dateutc")]
     order = F.coalesce(F.col("arrival_seq"), F.lit(-(2**63)).cast("long"))
-    latest = keyed.groupBy(KEY, "dateutc").agg(F.max_by(F.struct(*rest), order).alias("_row"))
-    return latest.select(*[c if c in (KEY, "dateutc") else F.col("_row")[c].alias(c) for c in cols])
+    return keyed.groupBy(KEY, "dateutc").agg(*(F.max_by(c, order).alias(c) for c in rest)).select(*cols)
 
 
 def current_readings(readings: DataFrame) -> DataFrame:
     """One row per (station_id, dateutc): the whole row of its latest arrival."""
-    return bucketed_current(readings).select(*READING_COLUMNS)
+    latest = readings if PREPARED in readings.columns else latest_per_key(readings)
+    return latest.select(*READING_COLUMNS)
 
 
 def upsert_readings(existing: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -110,4 +111,4 @@ def prepared(readings: DataFrame, buckets: int | None = None) -> DataFrame:
     cur = latest_per_key(readings).withColumn(BUCKET, F.col("dateutc").cast("date")).repartition(n, KEY, BUCKET)
     name = f"prepared_readings_{uuid.uuid4().hex}"
     cur.write.bucketBy(n, KEY, BUCKET).option("path", scratch_dir(spark, "prepared")).saveAsTable(name)
-    return spark.table(name)
+    return spark.table(name).withColumn(PREPARED, F.lit(True))

@@ -23,11 +23,11 @@ from stationwise.operators.quality import arrival_buckets
 from stationwise.schema import MEASURES, MEASURE_NAMES, READING_COLUMNS
 
 # A number as text: optional sign, digits with an optional fraction, optional exponent.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Integer text: optional sign and digits.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # The only accepted shape of a reading time, after '+' is read as a space.
-_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 # Two '=' inside one token: the report is malformed.
@@ -102,7 +102,7 @@ def _split_body(df: DataFrame) -> DataFrame:
     return df.withColumn("_tokens", toks).withColumn(
         "_keys", F.reverse(F.transform("_tokens", lambda t: F.substring_index(t, "=", 1)))
     ).withColumn(
-        "_values", F.reverse(F.transform("_tokens", lambda t: F.substring(t, F.instr(t, "=") + 1, 1 << 30)))
+        "_values", F.reverse(F.transform("_tokens", lambda t: F.substr(t, F.instr(t, F.lit("=")) + 1)))
     )
 
 

@@ -9,7 +9,7 @@ agg AS (
         round((max(dailyrainin) - min(dailyrainin)) * 1000) / 1000 AS rain,
         sum(CAST(round(windspeedmph * 1000) AS BIGINT)) AS ws, count(windspeedmph) AS wn,
         max(windgustmph) AS gust, min(tempf) AS min_tempf, max(tempf) AS max_tempf
-    FROM cur GROUP BY ALL
+    FROM cur WHERE dateutc >= TIMESTAMP '2023-01-01 00:00:00' GROUP BY ALL
 )
 SELECT station_id, hour, CAST(month(hour) AS INTEGER) AS month, CAST(nr AS BIGINT) AS n_rain_readings,
     coalesce(rain, 0.0) AS rain_in, CASE WHEN wn > 0 THEN CAST((2*ws + wn) // (2*wn) AS DOUBLE) / 1000 ELSE 0.0 END AS avg_wind_mph,

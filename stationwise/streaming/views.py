@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationwise.functions.timecols import hour_start, local_date, seconds_between
@@ -51,17 +52,35 @@ def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
+def _read_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged readings with their ``_day``; the fixed schema also holds for a log without rows."""
+    return spark.read.schema(T.StructType([*READINGS_SCHEMA.fields, T.StructField("_day", T.DateType())])).parquet(folder)
+
+
+def _land(batch: DataFrame, work: str, batch_id: int) -> DataFrame:
+    """Logs a micro-batch by UTC day, in a folder of its own, and reads it back."""
+    folder = f"{work}/log/batch={batch_id}"
+    rows = batch.select(*READING_COLUMNS).withColumn("_day", F.col("dateutc").cast("date"))
+    rows.write.mode("overwrite").partitionBy("_day").parquet(folder)
+    return _read_log(batch.sparkSession, folder)
+
+
+def _of_days(log: DataFrame, days: DataFrame) -> DataFrame:
+    """The log's rows of ``days``. The days go into the filter as values (there are no more
+    than the time span has), so that only their folders are read."""
+    found = [row[0] for row in days.select("_day").distinct().collect()]
+    return log.where(F.col("_day").isin(found)) if found else log.limit(0)
+
+
 def _apply_batch(view: View, work: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*READING_COLUMNS).withColumn("_day", F.col("dateutc").cast("date"))
-        rows.write.mode("overwrite").partitionBy("_day").parquet(f"{work}/log/batch={batch_id}")
-        landed = spark.read.parquet(f"{work}/log/batch={batch_id}")
+        landed = _land(batch, work, batch_id)
         view.touched(landed).distinct().write.mode("overwrite").parquet(f"{work}/scopes/batch={batch_id}")
         touched = spark.read.parquet(f"{work}/scopes/batch={batch_id}")
-        log = spark.read.parquet(f"{work}/log")
+        log = _read_log(spark, f"{work}/log")
         if view.needed_days is not None:
-            log = log.join(view.needed_days(touched).distinct(), "_day", "left_semi")
+            log = _of_days(log, view.needed_days(touched))
         else:
             log = log.join(touched.select(KEY).distinct(), KEY, "left_semi")
         result = view.compute(current_readings(log.select(*READING_COLUMNS)))
@@ -163,13 +182,11 @@ def _latest(spark: SparkSession, folder: str, scope: list[str]) -> DataFrame:
 def _apply_outage_batch(work: str, max_gap_s: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*READING_COLUMNS).withColumn("_day", F.col("dateutc").cast("date"))
-        rows.write.mode("overwrite").partitionBy("_day").parquet(f"{work}/log/batch={batch_id}")
-        touched = spark.read.parquet(f"{work}/log/batch={batch_id}").select(KEY, "_day").distinct()
-        log = spark.read.parquet(f"{work}/log")
+        touched = _land(batch, work, batch_id).select(KEY, "_day").distinct()
+        log = _read_log(spark, f"{work}/log")
 
         def current_days(days: DataFrame) -> DataFrame:
-            pruned = log.join(days.select("_day").distinct(), "_day", "left_semi").join(days, OUTAGE_SCOPE, "left_semi")
+            pruned = _of_days(log, days).join(days, OUTAGE_SCOPE, "left_semi")
             return current_readings(pruned.select(*READING_COLUMNS)).withColumn("_day", F.col("dateutc").cast("date"))
 
         edges = current_days(touched).groupBy(*OUTAGE_SCOPE).agg(
@@ -238,13 +255,11 @@ def _apply_spell_batch(work: str, max_gap_s: int):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*READING_COLUMNS).withColumn("_day", F.col("dateutc").cast("date"))
-        rows.write.mode("overwrite").partitionBy("_day").parquet(f"{work}/log/batch={batch_id}")
-        touched = spark.read.parquet(f"{work}/log/batch={batch_id}").select(KEY, "_day").distinct()
-        log = spark.read.parquet(f"{work}/log")
+        touched = _land(batch, work, batch_id).select(KEY, "_day").distinct()
+        log = _read_log(spark, f"{work}/log")
 
         def current_days(days: DataFrame) -> DataFrame:
-            pruned = log.join(days.select("_day").distinct(), "_day", "left_semi").join(days, OUTAGE_SCOPE, "left_semi")
+            pruned = _of_days(log, days).join(days, OUTAGE_SCOPE, "left_semi")
             return current_readings(pruned.select(*READING_COLUMNS)).withColumn("_day", F.col("dateutc").cast("date"))
 
         windy = F.coalesce(F.col("windspeedmph") > 0, F.lit(False))

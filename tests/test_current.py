@@ -28,3 +28,20 @@ def test_copies_merge_before_the_shuffle(spark):
     plan = current_readings(log)._jdf.queryExecution().executedPlan().toString()
     # The printed tree lists the scan last: the partial merge must sit below every exchange.
     assert "partial_max_by" in plan.split("Exchange")[-1]
+
+
+def test_a_day_column_does_not_switch_the_rule_off(spark):
+    from stationwise.operators.quality import count_readings
+
+    log = readings(spark, [{"dateutc": "2024-03-01 10:00:00", "tempf": t} for t in (1, 2, 3)])
+    counted = count_readings(log.withColumn("_day", log["dateutc"].cast("date"))).collect()
+    assert [r[1] for r in counted] == [1]
+
+
+def test_only_used_columns_are_read_and_rows_move_once(spark, sf0001):
+    from stationwise.plans import on_tables
+
+    plan = lambda name: getattr(on_tables, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    schema = plan("wind_streaks").split("ReadSchema: struct<")[1].split(">")[0]
+    assert {c.split(":")[0] for c in schema.split(",")} == {"station_id", "arrival_seq", "dateutc", "windspeedmph"}
+    assert plan("upsert_readings").count("Exchange hashpartitioning") == 1

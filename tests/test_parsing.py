@@ -68,6 +68,7 @@ def test_missing_passkey_uses_default_station(spark):
         (FULL.replace("&tempf", "&&tempf"), "bad_token"),
         (FULL.replace("dateutc=2024-01-10+00:00:00&", ""), "missing_time"),
         (FULL.replace("2024-01-10+00:00:00", "now"), "bad_time"),
+        (FULL.replace("2024-01-10+00:00:00", "2024-01-10+00:00:00\n"), "bad_time"),
         (FULL.replace("2024-01-10+00:00:00", "2024-02-30+00:00:00"), "bad_time"),
         (FULL.replace("2024-01-10+00:00:00", "2025-13-01+00:00:00"), "bad_time"),
         (FULL.replace("2024-01-10+00:00:00", "2024-01-10"), "bad_time"),
