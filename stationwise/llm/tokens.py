@@ -12,7 +12,7 @@ from functools import cache
 import regex
 from tokenizers import Tokenizer
 
-REMEMBERED = 700_000
+REMEMBERED = 250_000
 
 # How byte-level tokenizers split a text into the parts within which they merge bytes.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
