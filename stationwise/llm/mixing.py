@@ -14,6 +14,7 @@ from stationwise.llm.common import broadcast_if_small, checkpointed, fresh, word
 
 BLOCK_WORDS = 1_000_000
 SHARD_BLOCKS = 64
+SHARD_PARTS = 8
 MOST = 2.0  # a source, and each of its documents, is taken at most so many times
 
 
@@ -189,12 +190,14 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, seed: int = 42) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken, shard by shard in random order.
+    """The mix itself: the rows of ``docs``, each as often as it is taken, in random order by shard.
 
-    Only here do texts move, once, to their shards.
+    Only here do texts move, once, to their shards. A shard lies in ``SHARD_PARTS`` random parts,
+    so that later steps can read it with several tasks.
     """
     mixed = mix(docs, weights, share, seed)
     shard, turn = fresh(mixed, "shard"), fresh(mixed, "turn")
     drawn = mixed.select(*docs.columns, F.posexplode("shards").alias(turn, shard))
     order = F.xxhash64(F.lit(seed), turn, "doc_id", F.length("text"))
-    return drawn.repartition(shard).sortWithinPartitions(shard, order).select(*docs.columns)
+    part = F.pmod(order, F.lit(SHARD_PARTS))
+    return drawn.repartition(F.col(shard), part).sortWithinPartitions(shard, order).select(*docs.columns)
