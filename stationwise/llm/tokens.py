@@ -34,16 +34,25 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class _Remembered(dict):
-    """Works out a missing value when asked for it, and starts afresh at ``REMEMBERED`` values."""
+    """Works out a missing value when asked for it, and keeps about the ``REMEMBERED`` last used.
+
+    When half that many are held, they become the older ones, in place of those before them; an
+    older value that is asked for again comes back, so frequent words stay.
+    """
 
     def __init__(self, work_out: Callable[[str], bytes]):
         super().__init__()
         self.work_out = work_out
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.work_out(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.work_out(key)
+        self[key] = value
         return value
 
 
