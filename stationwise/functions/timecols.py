@@ -8,6 +8,8 @@ avoided.
 
 from __future__ import annotations
 
+from zoneinfo import available_timezones
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,11 @@ def local_date(ts: ColumnOrName, tz: str | Column) -> Column:
     return to_local(ts, tz).cast("date")
 
 
+def known_zone(name: Column) -> Column:
+    """``name`` where it is an IANA zone name, else NULL."""
+    return F.when(name.isin(*sorted(available_timezones() - {"Factory", "localtime"})), name)
+
+
 def hour_start(ts: ColumnOrName) -> Column:
     """The UTC hour holding ``ts``."""
     t = _col(ts)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationwise.functions.rounding import mean_exact, sum_exact
 from stationwise.functions.sequence import number_runs
-from stationwise.functions.timecols import local_date, ntz_literal
+from stationwise.functions.timecols import known_zone, local_date, ntz_literal
 from stationwise.operators.current import KEY, bucketed_current
 from stationwise.schema import DEFAULT_K, DEFAULT_SINCE, DEFAULT_TZ
 
@@ -47,7 +47,21 @@ def _spine(cur_with_day: DataFrame, since: str) -> DataFrame:
 def daily_rollup(readings: DataFrame, since: str = DEFAULT_SINCE, tz: str | Column = DEFAULT_TZ) -> DataFrame:
     """Dense daily table: rain (largest daily counter), readings, mean wind, top gust,
     temperature range. Empty days have zero rain, readings, wind and gust, NULL temperatures."""
-    cur = _with_local_day(bucketed_current(readings), tz)
+    return _rollup(_with_local_day(bucketed_current(readings), tz), since)
+
+
+def daily_rollup_station_zone(
+    readings: DataFrame, stations: DataFrame, since: str = DEFAULT_SINCE, default_tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """As ``daily_rollup`` with days in each station's registered zone, returned as ``tz``;
+    ``default_tz`` for stations without a registered zone or with an unknown one."""
+    zones = stations.select(KEY, known_zone(F.col("tz")).alias("_tz"))
+    tz = F.coalesce(F.col("_tz"), F.lit(default_tz))
+    days = _rollup(_with_local_day(bucketed_current(readings).join(zones, KEY, "left"), tz), since)
+    return days.join(zones, KEY, "left").select(KEY, "day", tz.alias("tz"), *DAILY_COLUMNS[2:])
+
+
+def _rollup(cur: DataFrame, since: str) -> DataFrame:
     agg = cur.groupBy(KEY, "day").agg(
         F.max("dailyrainin").alias("_rain"),
         F.count(F.lit(1)).alias("_n"),
@@ -103,6 +117,31 @@ def monthly_rain_totals(daily: DataFrame) -> DataFrame:
     ).select(KEY, F.col("year").cast("int"), F.col("month").cast("int"), "rain_in", "rainy_days", "total_days")
 
 
+def monthly_climate(daily: DataFrame) -> DataFrame:
+    """Climate summary per station and calendar month of a ``daily_rollup`` table: mean and
+    record temperatures, rain, top gust, and rainy, windy and cold days. A record's day is the
+    earliest one with it; a month without any gust has no gust day."""
+
+    def first_day_of(value: Column, there: Column) -> Column:
+        return F.max_by("day", F.when(there, F.struct(value, -F.unix_date("day"))))
+
+    high, low, gust = F.col("max_tempf"), F.col("min_tempf"), F.col("max_gust_mph")
+    return daily.groupBy(KEY, F.year("day").alias("year"), "month").agg(
+        F.count(F.lit(1)).alias("total_days"),
+        F.count_if(F.col("n_readings") > 0).alias("observed_days"),
+        mean_exact(high, 1).alias("mean_max_tempf"),
+        mean_exact(low, 1).alias("mean_min_tempf"),
+        F.max(high).alias("max_tempf"),
+        first_day_of(high, high.isNotNull()).alias("max_tempf_day"),
+        F.min(low).alias("min_tempf"),
+        first_day_of(-low, low.isNotNull()).alias("min_tempf_day"),
+        sum_exact(F.col("rain_in"), 3).alias("rain_in"),
+        F.max(gust).alias("max_gust_mph"),
+        first_day_of(gust, gust != 0).alias("max_gust_day"),
+        *(F.count_if(F.expr(DAY_RUN_PRESETS[kind])).alias(f"{kind}_days") for kind in ("rainy", "windy", "cold")),
+    )
+
+
 def rainiest_days(daily: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The ``k`` rainiest days per station, earlier day first on ties; dry days fill in."""
     w = Window.partitionBy(KEY).orderBy(F.col("rain_in").desc(), F.col("day"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationwise.operators import approx, current, daily, hourly, ingest, outages, quality, runs, streaks
+from stationwise.operators import approx, current, daily, hourly, ingest, outages, quality, runs, streaks, wind_rose as rose
 from stationwise.plans import ingest_jobs, reports
 from stationwise.sources import store, tables
 
@@ -87,6 +87,18 @@ def wind_streaks_station_zone(spark, tables_dir):
     return streaks.wind_streaks_station_zone(_obs(spark, tables_dir), _stations(spark, tables_dir))
 
 
+def gust_spells(spark, tables_dir):
+    return streaks.gust_spells(_obs(spark, tables_dir))
+
+
+def outage_report_by_month(spark, tables_dir):
+    return outages.outages_by_month(_obs(spark, tables_dir))
+
+
+def wind_rose(spark, tables_dir):
+    return rose.wind_rose(_obs(spark, tables_dir))
+
+
 # Status and data quality.
 
 def ingest_status(spark, tables_dir):
@@ -135,6 +147,14 @@ def daily_rollup(spark, tables_dir):
     return daily.daily_rollup(_obs(spark, tables_dir))
 
 
+def daily_rollup_station_zone(spark, tables_dir):
+    return daily.daily_rollup_station_zone(_obs(spark, tables_dir), _stations(spark, tables_dir))
+
+
+def monthly_climate_report(spark, tables_dir):
+    return daily.monthly_climate(daily.daily_rollup(_obs(spark, tables_dir)))
+
+
 def monthly_rain_days(spark, tables_dir):
     return daily.monthly_rain_days(daily.daily_rainfall(_obs(spark, tables_dir)))
 
