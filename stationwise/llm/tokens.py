@@ -12,7 +12,7 @@ from functools import cache
 import regex
 from tokenizers import Tokenizer
 
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 
 # How byte-level tokenizers split a text into the parts within which they merge bytes.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -78,8 +78,15 @@ class Encoder:
             and kind["model"]["type"] == "BPE"
         )
         self.special = [t["content"] for t in kind.get("added_tokens", [])]
-        self.parts = _Remembered(self._part)
-        self.words = _Remembered(lambda word: b"".join([self.parts[part] for part in _PARTS.findall(" " + word)]))
+        self.words = _Remembered(self._word)
+        self.endings = _Remembered(self._part)
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word that follows a space, that space included."""
+        parts = [" " + word] if word.isascii() and word.isalpha() else _PARTS.findall(" " + word)
+        if len(parts) == 1:
+            return self._part(parts[0])
+        return b"".join([self.words[part[1:]] if part[0] == " " else self.endings[part] for part in parts])
 
     def _part(self, part: str) -> bytes:
         if part.isascii() and part[1:].isalpha():
@@ -100,7 +107,7 @@ class Encoder:
         ):
             return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         first, *rest = text.split(" ")
-        start = [self.parts[part] for part in _PARTS.findall(first)]
+        start = [self.endings[part] for part in _PARTS.findall(first)]
         return b"".join(start) + b"".join(map(self.words.__getitem__, rest))
 
 
