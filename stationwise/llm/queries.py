@@ -100,7 +100,8 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus written as token ids and read back: a place, a count and a checksum for each document."""
     path = f"{shared_dir(spark)}/tokens-{uuid4().hex}"
     write_token_files(_documents(spark, tables_dir), path, default_tokenizer())
-    return with_starts(read_token_files(spark, path)).select("doc_id", "start", "n_tokens", ids_crc32("tokens").alias("ids_crc32"))
+    counts = read_token_files(spark, path).select("doc_id", "n_tokens", ids_crc32("tokens").alias("ids_crc32"))
+    return with_starts(counts).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

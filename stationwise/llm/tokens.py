@@ -12,10 +12,12 @@ from functools import cache
 import regex
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 
 # How byte-level tokenizers split a text into the parts within which they merge bytes.
-_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_RULE = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
+_PARTS = regex.compile(_RULE.replace("{L}", r"\p{L}").replace("{N}", r"\p{N}"))
+_ASCII_PARTS = re.compile(_RULE.replace("{L}", "A-Za-z").replace("{N}", "0-9"), re.ASCII)  # same, but faster
 # Up to U+1FFFF the classes in that pattern are the same for this library and the tokenizers'.
 _RARE = re.compile("[\U00020000-\U0010ffff]")
 # They write printable bytes as the characters of that number, the others as those from 256 on.
@@ -83,7 +85,7 @@ class Encoder:
 
     def _word(self, word: str) -> bytes:
         """The ids of a word that follows a space, that space included."""
-        parts = [" " + word] if word.isascii() and word.isalpha() else _PARTS.findall(" " + word)
+        parts = (_ASCII_PARTS if word.isascii() else _PARTS).findall(" " + word)
         if len(parts) == 1:
             return self._part(parts[0])
         return b"".join([self.words[part[1:]] if part[0] == " " else self.endings[part] for part in parts])
