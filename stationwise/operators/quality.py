@@ -30,19 +30,12 @@ def ingest_status(readings: DataFrame) -> DataFrame:
     return agg.select(KEY, "n_readings", "_last.last_dateutc", *[f"_last.{c}" for c in STATUS_VALUES])
 
 
-def _versions(readings: DataFrame) -> DataFrame:
-    """Distinct stored versions (exact replays collapsed), partitioned by (station, UTC day),
-    with ``n_copies`` and ``is_current``."""
+def _versions(readings: DataFrame, values: list[str]) -> DataFrame:
+    """One row per stored version (station, time and arrival number) with ``values`` and
+    ``n_copies``. Exact replays merge in the scan tasks, before any row moves."""
     keyed = readings.filter(F.col(KEY).isNotNull() & F.col("dateutc").isNotNull())
-    df = bucketed(keyed, KEY, BUCKET, F.col("dateutc").cast("date"))
-    copies = Window.partitionBy(KEY, BUCKET, "dateutc", "arrival_seq")
-    per_key = Window.partitionBy(KEY, BUCKET, "dateutc").orderBy(F.col("arrival_seq").desc())
-    return (
-        df.withColumn("n_copies", F.count(F.lit(1)).over(copies))
-        .withColumn("_copy", F.row_number().over(copies.orderBy(F.lit(1))))
-        .filter(F.col("_copy") == 1)
-        .withColumn("is_current", F.row_number().over(per_key) == 1)
-        .drop("_copy")
+    return keyed.groupBy(KEY, "dateutc", "arrival_seq").agg(
+        F.count(F.lit(1)).alias("n_copies"), *[F.any_value(c).alias(c) for c in values]
     )
 
 
@@ -53,7 +46,7 @@ AUDITED_FIELDS = sorted(["stationtype"] + MEASURE_NAMES)
 def correction_audit(readings: DataFrame) -> DataFrame:
     """Keys stored in two or more versions, with the fields the latest version changed."""
     fields = F.struct(*AUDITED_FIELDS)
-    agg = _versions(readings).groupBy(KEY, BUCKET, "dateutc").agg(
+    agg = _versions(readings, AUDITED_FIELDS).groupBy(KEY, "dateutc").agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.min("arrival_seq").alias("first_arrival_seq"),
         F.max("arrival_seq").alias("last_arrival_seq"),
@@ -73,21 +66,20 @@ def correction_audit(readings: DataFrame) -> DataFrame:
 def reading_quality_summary(readings: DataFrame, cutoff: str = "2023-01-01 00:00:00") -> DataFrame:
     """Per station: stored rows, replays, superseded versions, current readings, and among
     current readings the missing temperature, wind and rain values and broken-clock dates."""
-    v = _versions(readings)
-    cur = F.col("is_current")
-
-    def n_if(cond):
-        return F.count_if(cond).cast("bigint")
-
-    return v.groupBy(KEY).agg(
-        F.sum("n_copies").cast("bigint").alias("n_rows"),
-        (F.sum("n_copies") - F.count(F.lit(1))).cast("bigint").alias("n_replays"),
-        n_if(~cur).alias("n_superseded"),
-        n_if(cur).alias("n_current"),
-        n_if(cur & F.col("tempf").isNull()).alias("n_null_tempf"),
-        n_if(cur & F.col("windspeedmph").isNull()).alias("n_null_wind"),
-        n_if(cur & F.col("hourlyrainin").isNull()).alias("n_null_rain"),
-        n_if(cur & (F.col("dateutc") < ntz_literal(cutoff))).alias("n_before_2023"),
+    missing = {"n_null_tempf": "tempf", "n_null_wind": "windspeedmph", "n_null_rain": "hourlyrainin"}
+    arrival = F.coalesce(F.col("arrival_seq"), F.lit(-(2**63)).cast("long"))
+    keys = _versions(readings, list(missing.values())).groupBy(KEY, "dateutc").agg(
+        F.sum("n_copies").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
+        *[F.max_by(F.col(c).isNull(), arrival).alias(name) for name, c in missing.items()],
+    )
+    return keys.groupBy(KEY).agg(
+        F.sum("rows").alias("n_rows"),
+        (F.sum("rows") - F.sum("versions")).alias("n_replays"),
+        (F.sum("versions") - F.count(F.lit(1))).alias("n_superseded"),
+        F.count(F.lit(1)).alias("n_current"),
+        *[F.count_if(name).alias(name) for name in missing],
+        F.count_if(F.col("dateutc") < ntz_literal(cutoff)).alias("n_before_2023"),
     )
 
 
@@ -119,10 +111,10 @@ def arrival_buckets(
 def late_arrivals(readings: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Stored rows (superseded versions included) that arrived after a later-timed row of the
     same station, with how far behind that row's time they are."""
-    df = arrival_buckets(readings.filter(F.col(KEY).isNotNull()), rows_per_bucket)
-    copies = Window.partitionBy(KEY, "_abucket", "arrival_seq").orderBy(F.lit(1))
-    distinct = df.withColumn("_c", F.row_number().over(copies)).filter(F.col("_c") == 1).drop("_c")
-    m = running_max_before(distinct, KEY, "_abucket", "arrival_seq", F.col("dateutc"), "_max_before")
+    log = readings.filter(F.col(KEY).isNotNull())
+    versions = log.select(KEY, "dateutc", "arrival_seq").distinct()
+    ranges = arrival_buckets(versions, rows_per_bucket, numbering=log)
+    m = running_max_before(ranges, KEY, "_abucket", "arrival_seq", F.col("dateutc"), "_max_before")
     return m.filter(F.col("_max_before") > F.col("dateutc")).select(
         KEY, "dateutc", "arrival_seq", seconds_between(F.col("dateutc"), F.col("_max_before")).alias("lateness_s")
     )
@@ -180,26 +172,26 @@ STATION_EXTREME_TYPES: list[tuple[str, str, bool]] = [
 def station_extremes(readings: DataFrame) -> DataFrame:
     """Every current reading that attains a station record, per type; all ties kept.
 
-    Candidates are first cut to each (station, UTC day)'s own records inside the
-    existing partitioning; only those few rows are compared station-wide.
+    A station's records come from one row for each of its days, and are joined back to
+    the readings day by day, so a station whose readings all tie stays spread out.
     """
     cur = bucketed_current(readings)
-    day = Window.partitionBy(KEY, BUCKET)
-    entries = []
-    for i, (label, col, largest) in enumerate(STATION_EXTREME_TYPES):
-        best = (F.max(col) if largest else F.min(col)).over(day)
-        cur = cur.withColumn(f"_d{i}", best)
-        entries.append(
-            F.when(F.col(col) == F.col(f"_d{i}"), F.struct(F.lit(label).alias("type"), F.col(col).alias("value")))
-        )
-    cand = cur.select(KEY, "dateutc", F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("_e"))
-    cand = cand.select(KEY, "_e.type", "dateutc", "_e.value")
-    largest = {label: lg for label, _, lg in STATION_EXTREME_TYPES}
-    w = Window.partitionBy(KEY, "type")
-    best = F.when(F.col("type").isin([k for k, v in largest.items() if v]), F.max("value").over(w)).otherwise(
-        F.min("value").over(w)
-    )
-    return cand.withColumn("_best", best).filter(F.col("value") == F.col("_best")).select(KEY, "type", "dateutc", "value")
+    days = cur.groupBy(KEY, BUCKET).agg(
+        *[(F.max if largest else F.min)(col).alias(label) for label, col, largest in STATION_EXTREME_TYPES]
+    )
+    station = Window.partitionBy(KEY)
+    records = days.select(
+        KEY,
+        BUCKET,
+        *[(F.max if largest else F.min)(label).over(station).alias(label) for label, _, largest in STATION_EXTREME_TYPES],
+    )
+    attained = [
+        F.when(F.col(col) == F.col(label), F.struct(F.lit(label).alias("type"), F.col(col).alias("value")))
+        for label, col, _ in STATION_EXTREME_TYPES
+    ]
+    found = F.explode(F.filter(F.array(*attained), lambda x: x.isNotNull())).alias("found")
+    with_records = cur.join(records, [KEY, BUCKET], "left")
+    return with_records.select(KEY, "dateutc", found).select(KEY, "found.type", "dateutc", "found.value")
 
 
 def unknown_station_reports(reports: DataFrame, stations: DataFrame, default_station: str = "default") -> DataFrame:

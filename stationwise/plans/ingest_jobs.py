@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationwise.operators.current import current_readings
 from stationwise.operators.ingest import carry_forward, parse_reports, rejected_reports
-from stationwise.sources.store import read_table, write_current
+from stationwise.sources.store import append_readings, read_table, write_current
 from stationwise.sources.tables import scan_reports
 from stationwise.schema import READING_COLUMNS
 
@@ -39,8 +40,21 @@ def batch_ingest_reports(
     parsed = parse_reports(reports, default_station)
     if fill_missing:
         parsed = carry_forward(parsed, numbering=reports.select("arrival_seq"))
-    # The writer applies the latest-arrival rule itself, in the same shuffle that lays out
-    # the files, so the merge is just a union here.
+    # The writer applies the latest-arrival rule itself, so the merge is just a union here.
     merged = existing.select(*READING_COLUMNS).unionByName(parsed.select(*READING_COLUMNS))
     write_current(merged, paths.table, mode="overwrite")
     return read_table(spark, paths.table).select(*READING_COLUMNS)
+
+
+def append_reports(spark: SparkSession, paths: IngestPaths, default_station: str = "default") -> DataFrame:
+    """Adds newly landed reports to the table that is there, at the cost of the new reports alone.
+
+    No stored file is read or rewritten: the accepted rows are appended, and readers apply the
+    latest-arrival rule, so a rerun changes no reading. Rejects go to ``paths.quarantine``, which
+    is overwritten; give each landing its own. Returns the current readings of the table.
+    ``compact_readings`` clears superseded rows away from time to time.
+    """
+    reports = scan_reports(spark, paths.reports)
+    rejected_reports(reports).write.mode("overwrite").parquet(paths.quarantine)
+    append_readings(parse_reports(reports, default_station), paths.table)
+    return current_readings(read_table(spark, paths.table))

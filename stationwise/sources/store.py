@@ -8,12 +8,15 @@ leaves every query result unchanged.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stationwise.operators.current import latest_per_key
 from stationwise.schema import READING_COLUMNS, READINGS_SCHEMA
 
 PARTITION = "month_utc"
@@ -43,19 +46,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def write_current(readings: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes the current readings of ``readings`` to ``path``, clustered for pruning.
 
-    One range shuffle over (month, station, time) does both jobs: every version of
-    a key lands in the same task, where the latest-arrival rule keeps one, and
-    each task holds a contiguous stretch of a month, so a busy station is split
-    over many sorted files whose row-group statistics prune by station and time.
+    Copies of a key merge before they move, so no task ever holds them all. A range
+    shuffle over (month, station, time) then gives each task a contiguous stretch of
+    a month, so a busy station is split over many sorted files whose row-group
+    statistics prune by station and time.
     """
-    keyed = with_month(readings.select(*READING_COLUMNS)).filter(
-        F.col("station_id").isNotNull() & F.col("dateutc").isNotNull()
-    )
-    spread = keyed.repartitionByRange(PARTITION, "station_id", "dateutc")
-    w = Window.partitionBy(PARTITION, "station_id", "dateutc").orderBy(F.col("arrival_seq").desc())
-    cur = spread.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    order = [PARTITION, "station_id", "dateutc"]
     (
-        cur.sortWithinPartitions(PARTITION, "station_id", "dateutc")
+        with_month(latest_per_key(readings.select(*READING_COLUMNS)))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.mode(mode)
         .partitionBy(PARTITION)
         .parquet(path)
@@ -72,15 +72,14 @@ def compact_readings(spark: SparkSession, src: DataFrame, dst: str) -> DataFrame
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate tables under the session's checkpoint directory.
 
-    The checkpoint directory is the shared location the cluster names for this;
-    when the session has none (local runs), a private temporary folder is made
-    and set as the checkpoint directory.
+    That directory must be one that all executors share. Only a local session that
+    names none gets a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="stationwise-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stationwise-"))
+        root = sc.getCheckpointDir()
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stationwise.functions.timecols import ntz_literal
 from stationwise.operators.current import current_readings
 from stationwise.schema import READING_COLUMNS, READINGS_SCHEMA, REPORT_SCHEMA, STATIONS_SCHEMA
+from stationwise.sources.store import PARTITION, read_table
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
@@ -39,14 +40,12 @@ def scan_readings(
     Parquet scan as pushed filters, and prune ``month_utc`` folders when the
     table is partitioned that way.
     """
-    df = spark.read.parquet(path)
-    cols = df.columns
+    df = read_table(spark, path)
+    month = F.col(PARTITION)  # NULL where the table is not partitioned
     if start is not None:
-        df = df.filter(F.col("dateutc") >= ntz_literal(start))
-        if "month_utc" in cols:
-            df = df.filter(F.col("month_utc") >= F.trunc(F.lit(start).cast("date"), "month"))
+        first_month = F.trunc(F.lit(start).cast("date"), "month")
+        df = df.filter(F.col("dateutc") >= ntz_literal(start)).filter(month.isNull() | (month >= first_month))
     if end is not None:
-        df = df.filter(F.col("dateutc") < ntz_literal(end))
-        if "month_utc" in cols:
-            df = df.filter(F.col("month_utc") <= F.lit(end).cast("date"))
+        last_day = F.lit(end).cast("date")
+        df = df.filter(F.col("dateutc") < ntz_literal(end)).filter(month.isNull() | (month <= last_day))
     return current_readings(df.select(*READING_COLUMNS))

@@ -1,6 +1,7 @@
 """The durable table: appends, compaction and range scans leave query results unchanged."""
 
 import os
+import re
 
 from stationwise.operators import current, daily, hourly, outages, quality, runs, streaks
 from stationwise.operators.ingest import parse_reports
@@ -49,4 +50,4 @@ def test_scan_readings_range(spark, sf001, tmp_path):
     )
     assert spark_rows(got) == spark_rows(want)
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "month_utc" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*month_utc", plan)
