@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes what the one before kept, written as Parquet in the session's checkpoint
-directory, and returns rows with the columns of ``documents``; the last returns token places.
+directory, and returns rows with the columns of ``documents``; the last returns the tokens and their places.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from stationwise.llm.common import WORD, shared_dir
 from stationwise.llm.line_dedup import dedup_lines
 from stationwise.llm.mixing import mixed_documents
 from stationwise.llm.near_duplicates import drop_near_duplicates
-from stationwise.llm.packing import pack, token_pieces
+from stationwise.llm.packing import pack_with_ids, token_pieces
 from stationwise.llm.quality_rules import judge_quality, train_quality_model
 from stationwise.llm.tokens import default_tokenizer
 
@@ -45,9 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the documents' tokens into sequences of 2048."""
-    pieces = token_pieces(docs, default_tokenizer(), capacity=2048)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+    """Packs the documents' tokens into sequences of 2048: each piece's ids, their checksum and their place."""
+    packed = pack_with_ids(token_pieces(docs, default_tokenizer(), capacity=2048), capacity=2048)
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table in ``sf_dir``; returns the packed pieces."""
+    """All stages over the ``documents`` table in ``sf_dir``; returns the packed pieces with their token ids."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         path = f"{shared_dir(spark)}/stage-{uuid4().hex}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from math import ceil
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationwise.llm.common import checkpointed, fresh
+from stationwise.llm.common import checkpointed, fresh, shared_dir
 from stationwise.llm.tokens import encoder
 
 PIECES_AT_ONCE = 100_000
@@ -134,3 +135,21 @@ def pack(pieces: DataFrame, capacity: int = 2048, at_once: int = PIECES_AT_ONCE)
     for more in done[1:]:
         out = out.unionAll(more)
     return out
+
+
+def pack_with_ids(pieces: DataFrame, capacity: int = 2048, at_once: int = PIECES_AT_ONCE) -> DataFrame:
+    """``pieces`` with all their columns, token ids too, and ``sequence_id`` and ``offset`` from ``pack``.
+
+    Packing moves its rows several times, so it gets only a key and a length for each piece. The
+    pieces are written once, in the session's checkpoint directory, and meet their places by
+    key. The key is a number given as they are written, since a document can come twice.
+    """
+    pieces = pieces.drop("sequence_id", "offset")
+    key = fresh(pieces, "key")
+    path = f"{shared_dir(pieces.sparkSession)}/pieces-{uuid4().hex}"
+    numbered = pieces.withColumn(key, F.monotonically_increasing_id())
+    numbered.write.option("parquet.block.size", 32 << 20).option("compression", "zstd").parquet(path)
+    written = pieces.sparkSession.read.parquet(path)
+    places = pack(written.select(key, "length"), capacity, at_once).drop("length")
+    # The places are small, so they are hashed, and the ids need no sort.
+    return written.join(places.hint("shuffle_hash"), key).drop(key)
