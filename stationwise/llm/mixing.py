@@ -97,13 +97,24 @@ def _dealt(docs: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
 
 
+def _in_turn(items: str, room: str) -> Column:
+    """Goes through ``items`` (order, size, id) in order and takes each that still fits: room left and ids."""
+    return F.expr(
+        f"aggregate({items}, named_struct('room', {room}, 'ids', CAST(array() AS ARRAY<BIGINT>)), (s, x) -> "
+        "IF(s.room < x.size, s, named_struct('room', s.room - x.size, 'ids', array_append(s.ids, x.id))))"
+    )
+
+
 def draw_plan(docs: DataFrame, weights: tuple[float, ...], share: float, seed: int) -> DataFrame:
     """One row per source: its size and target, and which of its blocks and documents go where.
 
-    Documents fall into blocks of about ``BLOCK_WORDS`` words at random. A source is taken in
-    whole rounds over all its blocks, then in blocks in turn while the target allows, and the
-    last one is filled up with its longest documents that still fit. Columns: source, source_size, target,
-    blocks, rounds, whole (blocks of the last round), picked (documents of the last block, by
+    Documents fall into blocks of about ``BLOCK_WORDS`` words at random; one long document can
+    make a block much larger. A source is taken in whole rounds over all its blocks, then in
+    blocks in turn while the target allows. Blocks that no longer fit are passed over, and later
+    ones that do are taken. What is left is filled up with documents of blocks passed over, the
+    longest that still fit first, from as many blocks as that needs. Columns: source,
+    source_size, target, blocks, rounds, whole (blocks of the last round up to the first that
+    does not fit), later (blocks taken after that one), picked (documents of other blocks, by
     their random number) and shard_of (the shard of each block taken, in turn).
     """
     sized = checkpointed(docs.select("source", _dealt(docs, seed).alias("dealt"), word_count(docs["text"]).alias("size")))
@@ -121,32 +132,47 @@ def draw_plan(docs: DataFrame, weights: tuple[float, ...], share: float, seed: i
     dealt = sized.join(plan, same).select(
         "plan.source", "rest", "dealt", "size", F.pmod("dealt", "blocks").cast("int").alias("block")
     )
-    blocks = dealt.groupBy("source", "rest", "block").agg(F.sum("size").alias("words"))
+    blocks = checkpointed(dealt.groupBy("source", "rest", "block").agg(F.sum("size").alias("words")))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("block"))
     fits = blocks.withColumn("upto", upto).where("upto <= rest").groupBy("source")
     fits = fits.agg(F.max("block").alias("last"), F.max("upto").alias("filled"))
     plan = plan.join(fits.alias("fits"), F.col("plan.source").eqNullSafe(F.col("fits.source")), "left").select(
         "plan.*", F.coalesce(F.col("last") + 1, F.lit(0)).alias("whole"), F.coalesce("filled", F.lit(0)).alias("filled")
     )
+    plan = plan.withColumn("room", F.col("rest") - F.col("filled")).alias("plan")
+
+    of_plan = F.col("b.source").eqNullSafe(F.col("plan.source"))
+    small = (F.col("block") >= F.col("whole")) & (F.col("words") > 0) & (F.col("words") <= F.col("room"))
+    item = F.struct(F.col("block").alias("order"), F.col("words").alias("size"), F.col("block").cast("long").alias("id"))
+    later = blocks.alias("b").join(plan, of_plan & small).groupBy("plan.source", "room")
+    later = later.agg(F.sort_array(F.collect_list(item)).alias("items")).select("source", _in_turn("items", "room").alias("more"))
+    plan = plan.join(later.alias("later"), F.col("plan.source").eqNullSafe(F.col("later.source")), "left").select(
+        "plan.source", "source_size", "target", "rounds", "blocks", "whole",
+        F.coalesce("more.ids", F.array().cast("array<long>")).alias("later"),
+        F.coalesce("more.room", "room").alias("room"),
+    )
     plan = broadcast_if_small(checkpointed(plan)).alias("plan")
 
     # Documents with one random number are copies; they are picked together or not at all.
-    at_end = dealt.alias("d").join(
-        plan, F.col("d.source").eqNullSafe(F.col("plan.source")) & (F.col("block") == F.col("whole")) & (F.col("size") > 0)
+    passed = (F.col("block") >= F.col("whole")) & ~F.array_contains("later", F.col("block").cast("long"))
+    left = dealt.alias("d").join(
+        plan, F.col("d.source").eqNullSafe(F.col("plan.source")) & passed & (F.col("size") > 0) & (F.col("size") <= F.col("room"))
     )
-    at_end = at_end.groupBy("plan.source", "dealt", (F.col("plan.rest") - F.col("filled")).alias("room")).agg(F.sum("size").alias("size"))
-    item = F.struct((-F.col("size")).alias("less"), "dealt")
-    ends = at_end.where("size <= room").groupBy("source", "room").agg(F.sort_array(F.collect_list(item)).alias("items"))
-    pick = (
-        "aggregate(items, named_struct('room', room, 'picked', CAST(array() AS ARRAY<BIGINT>)), (s, x) -> "
-        "IF(s.room + x.less < 0, s, named_struct('room', s.room + x.less, 'picked', array_append(s.picked, x.dealt))), "
-        "s -> s.picked)"
-    )
-    ends = ends.select("source", F.expr(pick).alias("picked")).alias("ends")
+    left = left.groupBy("plan.source", "room", "block", "dealt").agg(F.sum("size").alias("size")).where("size <= room")
+    left = checkpointed(left)
+    before = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    opened = left.groupBy("source", "room", "block").agg(F.sum("size").alias("words"))
+    opened = opened.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0))).where("before < room")
+    opened = opened.select("source", "block").alias("opened")
+    same = F.col("left.source").eqNullSafe(F.col("opened.source")) & (F.col("left.block") == F.col("opened.block"))
+    item = F.struct((-F.col("size")).alias("order"), "size", F.col("dealt").alias("id"))
+    ends = left.alias("left").join(opened, same, "left_semi").groupBy("source", "room")
+    ends = ends.agg(F.sort_array(F.collect_list(item)).alias("items"))
+    ends = ends.select("source", _in_turn("items", "room")["ids"].alias("picked")).alias("ends")
     plan = plan.join(ends, F.col("plan.source").eqNullSafe(F.col("ends.source")), "left").select(
         "plan.*", F.coalesce("picked", F.array().cast("array<long>")).alias("picked")
     )
-    taken = F.col("rounds") * F.col("blocks") + F.col("whole") + (F.size("picked") > 0).cast("int")
+    taken = F.col("rounds") * F.col("blocks") + F.col("whole") + F.size("later") + (F.size("picked") > 0).cast("int")
     plan = checkpointed(plan.withColumn("taken", taken.cast("long")))
 
     blocks_taken = plan.agg(F.sum("taken")).first()[0] or 0
@@ -158,15 +184,15 @@ def draw_plan(docs: DataFrame, weights: tuple[float, ...], share: float, seed: i
     shard_of = F.flatten(F.transform(parts, lambda x: F.array_repeat(x["shard"], x["quota"].cast("int"))))
     shard_of = quotas.groupBy("number").agg(shard_of.alias("shard_of"))
     number = F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")) - 1
-    return plan.withColumn("number", number).join(shard_of, "number").drop("number", "rest", "filled", "taken")
+    return plan.withColumn("number", number).join(shard_of, "number").drop("number", "room", "taken")
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, seed: int = 42) -> DataFrame:
     """``docs`` with source_size, target, size and ``shards``: one entry for each time a row is taken.
 
     Sizes are in words, and ``source_targets`` says what each source should come to. The words
-    taken fall short of that by less than the shortest document that was left out of the last
-    block. No document is taken more than twice; an empty one goes with its block. Decisions depend
+    taken fall short of that by less than the shortest document left out of the blocks that
+    were opened to fill the rest. No document is taken more than twice; an empty one goes with its block. Decisions depend
     on the rows and ``seed`` alone. Null texts have no words, and rows without a source are a
     source of their own. New columns replace those of the same name.
     """
@@ -176,10 +202,19 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     rows = docs.withColumn(at, _dealt(docs, seed)).alias("docs")
     joined = rows.join(plan.alias("plan"), F.col("docs.source").eqNullSafe(F.col("plan.source")))
     block = F.pmod(f"docs.{at}", "plan.blocks").cast("int")
-    once_more = (block < F.col("whole")) | ((block == F.col("whole")) & F.array_contains("picked", F.col(f"docs.{at}")))
-    times = F.col("rounds") + once_more.cast("int")
+    later = F.array_position("later", block.cast("long")).cast("int")  # from 1; 0 if it is not there
+    # The last round has the first blocks, then the later ones, then the picked documents.
+    last = (
+        F.when(block < F.col("whole"), block)
+        .when(later > 0, F.col("whole") + later - 1)
+        .when(F.array_contains("picked", F.col(f"docs.{at}")), F.col("whole") + F.size("later"))
+    )
+    times = F.col("rounds") + last.isNotNull().cast("int")
     turns = F.filter(F.sequence(F.lit(0), F.lit(int(MOST))), lambda i: i < times)
-    shards = F.transform(turns, lambda i: F.get("plan.shard_of", i * F.col("plan.blocks") + block))
+    place = F.col("rounds") * F.col("plan.blocks") + last
+    shards = F.transform(
+        turns, lambda i: F.get("plan.shard_of", F.when(i < F.col("rounds"), i * F.col("plan.blocks") + block).otherwise(place))
+    )
     return joined.select(
         *(F.col(f"docs.`{c}`") for c in docs.columns),
         word_count(F.col("docs.text")).alias("size"),

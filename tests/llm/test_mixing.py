@@ -46,6 +46,18 @@ def test_sources_come_near_their_targets(odd_docs, monkeypatch, block_words):
     assert mixed.columns == odd_docs.columns and mixed.count() == sum(len(r.shards) for r in rows)
 
 
+def test_one_long_document_leaves_no_gap(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 1000)
+    rows = [(f"s{s}", i, "w " * (5000 if i == 0 else 50)) for s in range(12) for i in range(200 + s)]
+    docs = spark.createDataFrame(rows, "source string, doc_id long, text string")
+    taken = mixing.mix(docs, weights=(1,), share=1.5).groupBy("source", "target")
+    taken = taken.agg(F.sum(F.col("size") * F.size("shards")).alias("taken"), F.max(F.size("shards")).alias("most"))
+    got = taken.collect()
+    assert len(got) == 12
+    for r in got:
+        assert 0 <= r.target - r.taken < 50 and r.most <= 2
+
+
 def test_quotas_stay_exact_down_the_tree(spark):
     rows = mixing.shard_quotas(spark.createDataFrame([([900, 0, 77, 5],)], "quotas array<long>"), 8, 1).collect()
     assert sorted(r.shard for r in rows) == list(range(8))
