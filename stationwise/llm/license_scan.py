@@ -1,4 +1,4 @@
-"""Finding licence notices in texts: set-similarity join of text lines with known notices.
+"""Finding licence notices in texts: set-similarity join of lines and runs of words with known notices.
 
 Everything here is DataFrame functions.
 """
@@ -55,14 +55,21 @@ def _rarest_first(docs: DataFrame, notices: Sequence[tuple[str, str]]) -> list[s
     return sorted(wanted, key=lambda w: (counts.get(w, 0), w))
 
 
-def notice_lines(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, threshold: float = 0.8) -> DataFrame:
-    """(doc_id, text_hash, label, score) for every line that has ``threshold`` of a notice's words.
+def run_words(notices: Sequence[tuple[str, str]]) -> int:
+    """How many words a notice may span over line breaks: half as many again as the longest has."""
+    return ceil(1.5 * max((len(notice.split()) for _, notice in notices), default=1))
 
-    An exact join of word sets; ``score`` is the share of the notice's distinct words in the line.
-    With words ordered from rare to common over all of ``docs``, a line with enough of a notice
-    has one of the notice's first few, its prefix, so lines without any are left out at once. A
-    line that is too short, or that first meets the notice too far along, is dropped before the
-    sets are compared. A line comes once for each notice that it meets.
+
+def found_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, threshold: float = 0.8) -> DataFrame:
+    """(doc_id, text_hash, label, score) for every label with ``threshold`` of a notice's words in one place.
+
+    A place is a line, however long, or any run of ``run_words`` words, so that it does not matter
+    how a notice is wrapped. An exact join of word sets; ``score`` is the largest share of a
+    notice's distinct words in a place. With words ordered from rare to common over all of
+    ``docs``, a place with enough of a notice has one of the notice's first few, its prefix, so
+    places without any are left out at once. One that is too short, or that first meets the
+    notice too far along, is dropped before the sets are compared. Runs are looked for in
+    windows twice as long, each starting in the middle of the one before, so every run is in one.
     """
     order = _rarest_first(docs, notices)
     index = []
@@ -74,20 +81,27 @@ def notice_lines(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     schema = "word string, place int, notice int, label string, words array<string>, need int"
     table = F.broadcast(docs.sparkSession.createDataFrame(index, schema))  # as long as the notices
 
-    lines = docs.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.posexplode(F.filter(_line_words("text"), lambda line: F.arrays_overlap(line, prefixes))).alias("line", "has"),
-    )
-    met = lines.withColumn("word", F.explode(F.array_intersect("has", prefixes))).join(table, "word")
+    run = run_words(notices)
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _line_words("text").alias("lines"))
+    all_words = F.flatten("lines")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(all_words) - run, F.lit(1)), F.lit(run))
+    windows = F.transform(starts, lambda i: F.slice(all_words, i, 2 * run))
+    windows = F.when(F.size("lines") > 1, windows).otherwise(F.array().cast("array<array<string>>"))
+
+    def with_prefix(places: Column, wrapped: bool) -> Column:
+        some = F.filter(places, lambda place: F.arrays_overlap(place, prefixes))
+        return F.transform(some, lambda place: F.struct(place.alias("has"), F.lit(wrapped).alias("wrapped")))
+
+    places = F.concat(with_prefix(F.col("lines"), False), with_prefix(windows, True))
+    places = lines.select("doc_id", "text_hash", F.inline(places))
+    met = places.withColumn("word", F.explode(F.array_intersect("has", prefixes))).join(table, "word")
     common = F.size(F.array_intersect("words", "has"))
     near = (F.size("has") >= F.col("need")) & (F.size("words") - F.col("place") >= F.col("need"))
-    return (
-        met.where(near & (common >= F.col("need")))
-        .select("doc_id", "text_hash", "line", "notice", "label", (common / F.size("words")).alias("score"))
-        .distinct()
-        .drop("line", "notice")
-    )
+    runs = F.sequence(F.lit(1), F.greatest(F.size("has") - run + 1, F.lit(1)))
+    in_run = F.array_max(F.transform(runs, lambda i: F.size(F.array_intersect("words", F.slice("has", i, run)))))
+    met = met.where(near & (common >= F.col("need"))).withColumn("common", F.when(F.col("wrapped"), in_run).otherwise(common))
+    score = F.max(F.col("common") / F.size("words")).alias("score")
+    return met.where("common >= need").groupBy("doc_id", "text_hash", "label").agg(score)
 
 
 def phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
@@ -115,7 +129,8 @@ def scan_licenses(
     """One row per row of ``docs``: which licences its text names or carries a notice of.
 
     Columns: doc_id, n_words, places (an array of start and label, for each place of a phrase),
-    notices (labels of notices found) and score, the largest share of a notice's words in a line.
+    notices (labels of notices found) and score, the largest share of a notice's words in a
+    line or a run of words.
     ``score`` is 1 where there is a phrase, and 0 where nothing is found. Words are runs of
     letters and digits, all characters beyond ASCII included, with A-Z in lower case. A null
     text has no words. Rows that agree in doc_id and text have equal results.
@@ -127,7 +142,7 @@ def scan_licenses(
         F.size("words").cast("long").alias("n_words"),
         phrase_places(F.col("words"), phrases).alias("places"),
     )
-    found = notice_lines(docs, notices, threshold).groupBy("doc_id", "text_hash").agg(
+    found = found_notices(docs, notices, threshold).groupBy("doc_id", "text_hash").agg(
         F.collect_set("label").alias("notices"), F.max("score").alias("score")
     )
     found = found.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})

@@ -1,15 +1,22 @@
-"""Licence phrases and notices against comparing every line with every notice."""
+"""Licence phrases and notices against comparing every line and every run of words with every notice."""
 
 import re
 from collections import Counter
 
-from stationwise.llm.license_scan import NOTICES, PHRASES, scan_licenses
+from stationwise.llm.license_scan import NOTICES, PHRASES, run_words, scan_licenses
 from tests.llm.rows import ODD
 
 EXTRA = [
     "x\nThis work is licenced under a Creative Commons Attribution license", "mit license MIT-License mit  license mitlicense",
     "permission is granted free of charge to any person obtaining a copy of software", "MİT license K", "license mit",
 ]
+# Usual notices over several lines, in texts made up for the test.
+WRAPPED = [
+    ("bsd", "x\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"),
+    ("mpl", "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy"),
+    ("mit", "Permission is hereby granted, free\nof charge, to any person\nobtaining a copy\nof this software"),
+    ("bsd", "so it is\n" * 40 + "\n".join("redistribution and use in source and binary forms with or without modification are permitted".split())),
+]
 
 
 def words_of(text):
@@ -21,9 +28,11 @@ def scan(doc_id, text):
     words = words_of(text)
     places = sorted((i, label) for phrase, label in PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split())
     found, score = set(), 0.0
-    for line in (text or "").split("\n"):
+    run = run_words(NOTICES)
+    runs = [words[i : i + run] for i in range(max(1, len(words) - run + 1))]
+    for place in [*map(words_of, (text or "").split("\n")), *runs]:
         for label, notice in NOTICES:
-            share = len(set(notice.split()) & set(words_of(line))) / len(set(notice.split()))
+            share = len(set(notice.split()) & set(place)) / len(set(notice.split()))
             if share >= 0.8:
                 found.add(label)
                 score = max(score, share)
@@ -31,13 +40,19 @@ def scan(doc_id, text):
 
 
 def test_scan_equals_all_comparisons(spark, odd_docs):
-    more = spark.createDataFrame([(100 + i, t) for i, t in enumerate(EXTRA)], "doc_id long, text string")
+    more = spark.createDataFrame([(100 + i, t) for i, t in enumerate(EXTRA + [t for _, t in WRAPPED])], "doc_id long, text string")
     got = scan_licenses(odd_docs.select("doc_id", "text").union(more)).collect()
-    rows = [row[:2] for row in ODD] + [(100 + i, t) for i, t in enumerate(EXTRA)]
+    rows = [row[:2] for row in ODD] + [(100 + i, t) for i, t in enumerate(EXTRA + [t for _, t in WRAPPED])]
     assert Counter((r.doc_id, r.n_words, tuple(sorted(map(tuple, r.places))), tuple(sorted(r.notices)), r.score) for r in got) == Counter(
         scan(*row) for row in rows
     )
 
 
+def test_wrapped_notices_are_found(spark):
+    docs = spark.createDataFrame(list(enumerate(t for _, t in WRAPPED)), "doc_id long, text string")
+    got = {r.doc_id: (r.notices, r.score) for r in scan_licenses(docs).collect()}
+    assert got == {i: ([label], 1.0) for i, (label, _) in enumerate(WRAPPED)}
+
+
 def test_no_rows(no_docs):
     assert scan_licenses(no_docs).count() == 0
