@@ -16,6 +16,7 @@ from stationwise.llm.license_scan import scan_licenses
 from stationwise.llm.line_dedup import dedup_lines
 from stationwise.llm.mixing import mix
 from stationwise.llm.near_duplicates import near_duplicate_groups
+from stationwise.llm.neighbour_graph import nearest_neighbours
 from stationwise.llm.packing import pack, token_pieces
 from stationwise.llm.quality_classifier import LABELLED_ROWS, score_quality, train_classifier
 from stationwise.llm.quality_rules import COUNTS, judge_quality, labelled_sample, train_quality_model
@@ -118,3 +119,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mix(_documents(spark, tables_dir), weights=(5, 2, 1), share=1.5)
     taken = (F.col("size") * F.size("shards")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "shards")
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings to each hundredth one."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10)
