@@ -118,7 +118,8 @@ def _first_links(points: DataFrame, nodes: int) -> DataFrame:
 def _with_vectors(lists: DataFrame, points: DataFrame, members: str) -> DataFrame:
     """For each part, the points that its lists name, each once."""
     wanted = lists.select(F.col("part").alias("for_part"), F.explode(members).alias("node")).distinct()
-    return wanted.join(points, "node")
+    needed = wanted.join(points, "node")
+    return needed.select(*(F.col(c).alias(f"{c}_") for c in needed.columns)).toDF(*needed.columns)
 
 
 def _part(key: str, rows: int, size: int) -> Column:
