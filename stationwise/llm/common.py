@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from uuid import uuid4
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df``, written as a table in the session's checkpoint directory and read from there.
+
+    For loops that join a table with itself round after round: a checkpoint would carry on the planner's size
+    estimates, whose digits double with each such join, while a written table has its true size.
+    """
+    path = f"{shared_dir(df.sparkSession)}/table-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` (already checkpointed), marked for broadcast only if it has at most ``rows`` rows."""
     return F.broadcast(df) if df.count() <= rows else df

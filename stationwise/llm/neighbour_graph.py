@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationwise.llm.common import checkpointed
+from stationwise.llm.common import written
 
 LINKS = 24  # kept for each node
 BACK_LINKS = 24  # links from others that a round looks at for each node, drawn by hash
@@ -173,9 +173,9 @@ def build_graph(points: DataFrame, rounds: int = 3) -> DataFrame:
     nodes = points.count()
     if not nodes:
         return points.select("node", F.lit(None).cast(LINK).alias("links"))
-    graph = checkpointed(_first_links(points, nodes))
+    graph = written(_first_links(points, nodes))
     for _ in range(rounds if nodes > GROUP else 0):  # a single group has been compared whole
-        graph = checkpointed(_joined_links(graph, points, nodes))
+        graph = written(_joined_links(graph, points, nodes))
     return graph
 
 
@@ -206,7 +206,7 @@ def _search(graph: DataFrame, points: DataFrame, starts: DataFrame, width: int)
 
     while True:
         left = F.array_except("found.node", "followed")
-        beams = checkpointed(beams.withColumn("next", F.slice(left, 1, FOLLOWED)))
+        beams = written(beams.withColumn("next", F.slice(left, 1, FOLLOWED)))
         ended = beams.where(F.size("next") == 0).select("node", "found")
         done = ended if done is None else done.unionByName(ended)
         beams = beams.where(F.size("next") > 0)
@@ -231,10 +231,10 @@ def nearest_neighbours(
     Rows without an id, and vectors that are null, zero or hold null or non-finite numbers, take no part. Links
     are found in single precision. Runs on the same rows can differ where vectors are equally far.
     """
-    nodes = checkpointed(distinct_vectors(vectors, column, id_column, k + 1))
+    nodes = written(distinct_vectors(vectors, column, id_column, k + 1))
     points = nodes.select("node", F.col("vector").cast("array<float>").alias("vector"))
     asked = vectors.where(queries).select(F.col(id_column).alias("query_id"), F.col(column).alias("vector"))
-    asked = checkpointed(asked.join(nodes, "vector").select("query_id", "node"))
+    asked = written(asked.join(nodes, "vector").select("query_id", "node"))
     found = _search(build_graph(points), points, asked.select("node").distinct(), max(width, k + 1))
 
     # The nearest nodes are measured again, in double precision, before ties are settled.
