@@ -66,8 +66,7 @@ def _merged(links: DataFrame, most: int) -> DataFrame:
 
 def distinct_vectors(vectors: DataFrame, column: str, id_column: str, copies: int) -> DataFrame:
     """One node per distinct usable vector: its smallest id, the vector, and the ``copies`` smallest ids that have it."""
-    number = lambda c: c.cast("double")
-    usable = F.forall(column, lambda c: c.isNotNull() & ~F.isnan(number(c)) & (F.abs(number(c)) < float("inf")))
+    usable = F.forall(column, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
     rows = vectors.where(usable & F.exists(column, lambda c: c != 0) & F.col(id_column).isNotNull())
     rows = rows.select(F.col(id_column).alias("id"), F.col(column).alias("vector"))
     first = rows.withColumn("place", F.row_number().over(Window.partitionBy("vector").orderBy("id"))).where(F.col("place") <= copies)
