@@ -137,6 +137,36 @@ def parse_reports(reports: DataFrame, default_station: str = "default", keep: tu
     return _typed_measures(s).select(*head, *MEASURE_NAMES, *keep)
 
 
+def _finite_number(text: Column) -> Column:
+    """Whether a value counts as a number for a measure with decimals."""
+    number = F.trim(text).try_cast("double")
+    return F.coalesce(F.trim(text).rlike(_DECIMAL_TEXT) & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), F.lit(False))
+
+
+def unstored_report_fields(reports: DataFrame, default_station: str = "default") -> DataFrame:
+    """Fields that accepted reports hold and the readings table does not, as candidates for new columns.
+
+    One row per key, exactly as sent (the empty key included): ``n_reports`` and ``n_stations`` that send it,
+    ``n_numeric`` reports whose last value for it is a finite number, and when it was first and last received.
+    """
+    split = _split_body(_with_reason(reports).where(F.col("reason").isNull()))
+    passkey = _lookup(F.col("_keys"), F.col("_values"), "PASSKEY")
+    station = F.coalesce(F.sha2(passkey, 256), F.lit(default_station))
+    known = F.array(*(F.lit(k) for k in ("PASSKEY", "stationtype", "dateutc", *MEASURE_NAMES)))
+    unknown = F.array_except("_keys", known)  # each key once
+    # Reports without unknown keys are most of them; they end here.
+    rows = split.withColumn("_unknown", unknown).where(F.size("_unknown") > 0)
+    rows = rows.select(station.alias("station_id"), "received_at", "_keys", "_values", F.explode("_unknown").alias("field"))
+    value = F.element_at("_values", F.array_position("_keys", F.col("field")).cast("int"))
+    return rows.select("station_id", "received_at", "field", value.alias("_value")).groupBy("field").agg(
+        F.count("*").alias("n_reports"),
+        F.count_distinct("station_id").alias("n_stations"),
+        F.count_if(_finite_number(F.col("_value"))).alias("n_numeric"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
+
+
 def carry_forward(
     parsed: DataFrame, rows_per_bucket: int = 1_000_000, numbering: DataFrame | None = None
 ) -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationwise.operators.current import current_readings
 from stationwise.operators.ingest import carry_forward, parse_reports, rejected_reports
-from stationwise.sources.store import append_readings, read_table, write_current
+from stationwise.sources.store import (
+    PARTITION, append_readings, overwrite_months, read_table, scratch_dir, write_current,
+)
 from stationwise.sources.tables import scan_reports
 from stationwise.schema import READING_COLUMNS
 
@@ -58,3 +61,60 @@ def append_reports(spark: SparkSession, paths: IngestPaths, default_station: str
     rejected_reports(reports).write.mode("overwrite").parquet(paths.quarantine)
     append_readings(parse_reports(reports, default_station), paths.table)
     return current_readings(read_table(spark, paths.table))
+
+
+@dataclass
+class Merge:
+    """What a merge of new readings into a stored table did."""
+
+    changes: DataFrame  # per month that got readings: month_utc, n_added, n_replaced
+    landed: DataFrame  # the new readings that are now in the table: station_id, dateutc, change ('added' or 'replaced')
+
+
+def merge_readings(spark: SparkSession, table: str, incoming: DataFrame) -> Merge:
+    """Merges ``incoming`` readings into the stored table, at the cost of the months that they change.
+
+    The table holds one row per station and time, as ``write_current`` and this function leave it. A reading
+    replaces a stored one only if it arrived later. Which months change is settled on the keys and arrival numbers
+    alone; only these months are read whole and written anew, all others keep their files. Merging the same
+    readings again writes nothing.
+    """
+    # Parsed readings are used several times, so they are kept.
+    path = scratch_dir(spark, "landed")
+    append_readings(current_readings(incoming), path)
+    new = read_table(spark, path)
+
+    def stored(months: DataFrame) -> DataFrame:
+        # At most one value per month of the time span; as values they keep other months' files unread.
+        return read_table(spark, table).where(F.col(PARTITION).isin([row[0] for row in months.select(PARTITION).distinct().collect()]))
+
+    before = stored(new).select("station_id", "dateutc", F.col("arrival_seq").alias("stored_seq"))
+    change = F.when(F.col("stored_seq").isNull(), "added").when(F.col("arrival_seq") > F.col("stored_seq"), "replaced")
+    landed = new.join(before, ["station_id", "dateutc"], "left").select(PARTITION, "station_id", "dateutc", "arrival_seq", change.alias("change"))
+    landed_path = scratch_dir(spark, "changes")
+    landed.where(F.col("change").isNotNull()).write.parquet(landed_path)
+    landed = spark.read.schema(landed.schema).parquet(landed_path)
+    changes = landed.groupBy(PARTITION).agg(
+        F.count_if(F.col("change") == "added").alias("n_added"), F.count_if(F.col("change") == "replaced").alias("n_replaced")
+    )
+    if not landed.isEmpty():
+        keys = ["station_id", "dateutc"]
+        kept = stored(landed).join(landed, keys, "left_anti")
+        winners = new.join(landed, keys, "left_semi")
+        overwrite_months(kept.unionByName(winners), table)
+    return Merge(changes, landed.drop(PARTITION, "arrival_seq"))
+
+
+def incremental_ingest_reports(spark: SparkSession, paths: IngestPaths, default_station: str = "default") -> DataFrame:
+    """Merges newly landed reports into the stored table and tells what changed in each month.
+
+    Returns a row per month of the table: ``month_utc``, ``n_before`` and ``n_after`` (its readings before and after),
+    ``n_added`` and ``n_replaced``. Months without accepted reports are neither read nor written, only counted.
+    Rejected reports go to ``paths.quarantine``, which is overwritten; give each landing its own.
+    """
+    reports = scan_reports(spark, paths.reports)
+    rejected_reports(reports).write.mode("overwrite").parquet(paths.quarantine)
+    merged = merge_readings(spark, paths.table, parse_reports(reports, default_station))
+    after = read_table(spark, paths.table).groupBy(PARTITION).agg(F.count("*").alias("n_after"))
+    counted = after.join(merged.changes, PARTITION, "left").na.fill(0, ["n_added", "n_replaced"])
+    return counted.select(PARTITION, (F.col("n_after") - F.col("n_added")).alias("n_before"), "n_added", "n_replaced", "n_after")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwise.operators import approx, current, daily, hourly, ingest, outages, quality, runs, streaks, wind_rose as rose
-from stationwise.plans import ingest_jobs, reports
+from stationwise.plans import compaction_check, ingest_jobs, reports
 from stationwise.sources import store, tables
 
 
@@ -295,6 +295,23 @@ def compact_readings(spark, tables_dir):
     return store.compact_readings(spark, _obs(spark, tables_dir), store.scratch_dir(spark, "compacted"))
 
 
+def compacted_queries_unchanged(spark, tables_dir):
+    """Every analysis of current readings, run on the stored log and on its compacted copy, and compared."""
+    copy = store.scratch_dir(spark, "compacted-tables")
+    store.compact_readings(spark, _obs(spark, tables_dir), f"{copy}/observations.parquet")
+    _stations(spark, tables_dir).write.parquet(f"{copy}/stations.parquet")
+    analyses = (
+        day_spine, daily_rainfall, monthly_rain_days, rainiest_days, daily_rollup, rainy_day_runs, dry_day_runs,
+        cold_day_runs, windy_day_runs, monthly_rain_totals, fleet_rainiest_days, fleet_daily_summary, hour_spine,
+        hourly_rollup, hourly_rollup_complete, hourly_listing, hourly_extremes, rainy_hour_runs, rainy_hour_runs_top5,
+        warm_hour_runs, cold_hour_runs, strong_wind_hour_runs, any_wind_hour_runs, ingest_status, count_readings,
+        reading_gaps, outage_segments, assign_segments, label_runs, segment_stats, longest_outages, reporting_cadence,
+        stale_stations, station_extremes, wind_streaks, rain_streaks, all_wind_streaks, all_rain_streaks,
+        fleet_longest_wind_streaks, fleet_longest_rain_streaks, wind_streaks_station_zone,
+    )
+    return compaction_check.compare_analyses(spark, {a.__name__: a for a in analyses}, tables_dir, copy)
+
+
 def _ingest_paths(spark, tables_dir):
     return ingest_jobs.IngestPaths(
         reports=f"{tables_dir}/report_log.parquet",
@@ -307,6 +324,17 @@ def batch_ingest_reports(spark, tables_dir):
     return ingest_jobs.batch_ingest_reports(spark, _ingest_paths(spark, tables_dir), _obs(spark, tables_dir))
 
 
+def incremental_ingest_reports(spark, tables_dir):
+    """Reports merged into a table that holds the stored readings: what changed in each month."""
+    paths = _ingest_paths(spark, tables_dir)
+    store.write_current(_obs(spark, tables_dir), paths.table)
+    return ingest_jobs.incremental_ingest_reports(spark, paths)
+
+
+def unstored_report_fields(spark, tables_dir):
+    return ingest.unstored_report_fields(_reports(spark, tables_dir))
+
+
 def carry_forward_ingest(spark, tables_dir):
     return ingest_jobs.batch_ingest_reports(
         spark, _ingest_paths(spark, tables_dir), _obs(spark, tables_dir), fill_missing=True

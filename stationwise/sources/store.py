@@ -62,6 +62,24 @@ def write_current(readings: DataFrame, path: str, mode: str = "overwrite") -> No
     )
 
 
+def overwrite_months(readings: DataFrame, path: str) -> None:
+    """Replaces whole months of the table at ``path``: those that ``readings`` has rows of.
+
+    ``readings`` may come from the table itself. New files are written beside the old ones and take their place
+    when all of them are there. Other months keep their files.
+    """
+    order = [PARTITION, "station_id", "dateutc"]
+    (
+        with_month(readings.select(*READING_COLUMNS))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION)
+        .parquet(path)
+    )
+
+
 def compact_readings(spark: SparkSession, src: DataFrame, dst: str) -> DataFrame:
     """Rewrites ``src`` without superseded rows, repeats or small files to the new location
     ``dst`` and returns the rewritten table read back. The source is not modified."""

@@ -5,7 +5,7 @@ import hashlib
 
 import pytest
 
-from stationwise.operators.ingest import carry_forward, parse_reports, rejected_reports
+from stationwise.operators.ingest import carry_forward, parse_reports, rejected_reports, unstored_report_fields
 from stationwise.schema import REPORT_SCHEMA
 
 # A complete report; the PASSKEY and all values are made up for the test.
@@ -98,3 +98,17 @@ def test_carry_forward_fills_in_arrival_order(spark):
     payloads = [no_temp, FULL.replace("tempf=51.5", "tempf=50"), no_temp, FULL.replace("tempf=51.5", "tempf=52")]
     filled = carry_forward(parse_reports(reports(spark, payloads)), rows_per_bucket=1)
     assert [r.tempf for r in filled.orderBy("arrival_seq").collect()] == [None, 50.0, 50.0, 52.0]
+
+
+def test_unstored_fields(spark):
+    reports = spark.createDataFrame(
+        [
+            (1, dt.datetime(2025, 1, 1), "/?PASSKEY=A&dateutc=2025-01-01+00:00:00&soil=1&soil=x&=7&Soil =3"),
+            (2, dt.datetime(2025, 1, 2), "dateutc=2025-01-01+00:00:00&soil= 2.5&tempf=1&tempF=1"),
+            (3, dt.datetime(2025, 1, 3), "dateutc=2025-01-01+00:00:00&soil=1e999"),
+            (4, dt.datetime(2025, 1, 4), "dateutc=now&soil=4&other=1"),
+        ],
+        REPORT_SCHEMA,
+    )
+    found = {r.field: (r.n_reports, r.n_stations, r.n_numeric, r.first_received.day, r.last_received.day) for r in unstored_report_fields(reports).collect()}
+    assert found == {"soil": (3, 2, 1, 1, 3), "": (1, 1, 1, 1, 1), "Soil ": (1, 1, 1, 1, 1), "tempF": (1, 1, 1, 2, 2)}
