@@ -4,16 +4,16 @@ Readings can arrive days late, be corrected or be replayed, and no watermark
 may drop them, so results cannot be finalised as time passes. Instead each
 micro-batch (``foreachBatch``):
 
-1. appends its rows to a log folder of its own, partitioned by UTC day;
+1. adds its rows to a log, kept by UTC day;
 2. lists the groups it touches (for example station and local day);
 3. recomputes those groups from the log with the batch operators, reading
-   only the UTC days they need (partition pruning), and writes the result
-   as a new version of each touched group.
+   only the UTC days they need, and writes the result as a new version of
+   each touched group.
 
 Reading a view takes, per group, the rows of its latest version, so a group
 whose rows vanish (an outage that a late reading fills in) disappears too.
-Every write of batch ``n`` goes to folders named for ``n`` and overwrites
-them, so a batch replayed after a failure or restart leaves the same state.
+The log and the results are state tables: replaced rows are merged away as
+they pile up, and a batch replayed after a failure or restart leaves the same state.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -32,16 +32,18 @@ from stationwise.operators.daily import observed_daily_rainfall
 from stationwise.operators.hourly import observed_hours
 from stationwise.operators.quality import STATUS_VALUES
 from stationwise.schema import DEFAULT_MAX_GAP_S, DEFAULT_TZ, READING_COLUMNS, READINGS_SCHEMA
+from stationwise.streaming.state import PART, StateTable
 
 
 @dataclass
 class View:
-    """A live view: how a batch names the groups it touches, which UTC days a touched group
-    needs, and how to compute a group's rows from current readings."""
+    """A live view: how a batch names the groups it touches, the day by whose month a group is kept, which UTC
+    days' readings a touched group needs, and how to compute groups' rows from current readings."""
 
     scope: list[str]
     touched: Callable[[DataFrame], DataFrame]
-    needed_days: Callable[[DataFrame], DataFrame] | None
+    kept_under: Column
+    needed_days: Callable[[DataFrame], DataFrame]
     compute: Callable[[DataFrame], DataFrame]
 
 
@@ -52,40 +54,57 @@ def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _read_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Logged readings with their ``_day``; the fixed schema also holds for a log without rows."""
-    return spark.read.schema(T.StructType([*READINGS_SCHEMA.fields, T.StructField("_day", T.DateType())])).parquet(folder)
+def _log(spark: SparkSession, work: str) -> StateTable:
+    """All readings so far, by UTC day; replaced ones go when a day is merged."""
+    return StateTable(spark, f"{work}/log", READINGS_SCHEMA, F.col("dateutc").cast("date"), current_readings)
 
 
-def _land(batch: DataFrame, work: str, batch_id: int) -> DataFrame:
-    """Logs a micro-batch by UTC day, in a folder of its own, and reads it back."""
-    folder = f"{work}/log/batch={batch_id}"
-    rows = batch.select(*READING_COLUMNS).withColumn("_day", F.col("dateutc").cast("date"))
-    rows.write.mode("overwrite").partitionBy("_day").parquet(folder)
-    return _read_log(batch.sparkSession, folder)
+def _days(days: DataFrame) -> list[str]:
+    """The distinct days, as values: there are no more than the time span has."""
+    return [str(row[0]) for row in days.select("_day").distinct().collect()]
 
 
-def _of_days(log: DataFrame, days: DataFrame) -> DataFrame:
-    """The log's rows of ``days``. The days go into the filter as values (there are no more
-    than the time span has), so that only their folders are read."""
-    found = [row[0] for row in days.select("_day").distinct().collect()]
-    return log.where(F.col("_day").isin(found)) if found else log.limit(0)
+def _newest(scope: list[str]) -> Callable[[DataFrame], DataFrame]:
+    def newest(rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in scope]
+        last = rows.groupBy(*scope).agg(F.max_by(F.struct(*others), "version").alias("_last"))
+        return last.select(*scope, *[F.col("_last")[c].alias(c) for c in others])
+
+    return newest
+
+
+def _results(spark: SparkSession, work: str, scope: list[str], kept_under: Column, found: T.StructType) -> StateTable:
+    """A row per touched group and batch with all the result rows of the group, possibly none."""
+    rows = T.ArrayType(T.StructType([f for f in found if f.name not in scope]))
+    schema = T.StructType([*(found[c] for c in scope), T.StructField("rows", rows), T.StructField("version", T.LongType())])
+    return StateTable(spark, f"{work}/results", schema, F.trunc(kept_under, "month"), _newest(scope))
+
+
+def _put(results: StateTable, scope: list[str], touched: DataFrame, found: DataFrame, batch_id: int) -> None:
+    """Stores the new version of every touched group."""
+    others = [c for c in found.columns if c not in scope]
+    grouped = found.groupBy(*scope).agg(F.collect_list(F.struct(*others)).alias("rows"))
+    results.add(touched.join(grouped, scope, "left").withColumn("version", F.lit(batch_id).cast("long")), batch_id)
+
+
+def _current_results(results: StateTable) -> DataFrame:
+    rows = results.merge(results.read(results.last_batch()))
+    return rows.select(*[c for c in rows.columns if c not in ("rows", "version")], F.inline("rows"))
+
+
+def _view_results(spark: SparkSession, view: View, work: str) -> StateTable:
+    found = view.compute(spark.createDataFrame([], READINGS_SCHEMA)).schema
+    return _results(spark, work, view.scope, view.kept_under, found)
 
 
 def _apply_batch(view: View, work: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = _land(batch, work, batch_id)
-        view.touched(landed).distinct().write.mode("overwrite").parquet(f"{work}/scopes/batch={batch_id}")
-        touched = spark.read.parquet(f"{work}/scopes/batch={batch_id}")
-        log = _read_log(spark, f"{work}/log")
-        if view.needed_days is not None:
-            log = _of_days(log, view.needed_days(touched))
-        else:
-            log = log.join(touched.select(KEY).distinct(), KEY, "left_semi")
-        result = view.compute(current_readings(log.select(*READING_COLUMNS)))
-        result = result.join(touched, view.scope, "left_semi")
-        result.write.mode("overwrite").parquet(f"{work}/results/batch={batch_id}")
+        log = _log(spark, work)
+        log.add(batch, batch_id)
+        touched = view.touched(log.added(batch_id)).distinct()
+        needed = log.read(batch_id, _days(view.needed_days(touched)))
+        _put(_view_results(spark, view, work), view.scope, touched, view.compute(current_readings(needed)), batch_id)
 
     return run
 
@@ -102,9 +121,7 @@ def start_view(
 
 def read_view(spark: SparkSession, view: View, work: str) -> DataFrame:
     """Per touched group, the rows of its latest version."""
-    latest = spark.read.parquet(f"{work}/scopes").groupBy(*view.scope).agg(F.max("batch").alias("batch"))
-    results = spark.read.parquet(f"{work}/results")
-    return results.join(latest, view.scope + ["batch"], "inner").drop("batch")
+    return _current_results(_view_results(spark, view, work))
 
 
 def _days_around(col: str, before: int, after: int):
@@ -120,6 +137,7 @@ def daily_rainfall_view(tz: str = DEFAULT_TZ) -> View:
     return View(
         scope=[KEY, "day"],
         touched=lambda b: b.select(KEY, local_date(F.col("dateutc"), tz).alias("day")),
+        kept_under=F.col("day"),
         needed_days=_days_around("day", 1, 1),
         compute=lambda cur: observed_daily_rainfall(cur, tz),
     )
@@ -130,6 +148,7 @@ def hourly_view() -> View:
     return View(
         scope=[KEY, "hour"],
         touched=lambda b: b.select(KEY, hour_start(F.col("dateutc")).alias("hour")),
+        kept_under=F.col("hour").cast("date"),
         needed_days=_days_around("hour", 0, 0),
         compute=observed_hours,
     )
@@ -149,6 +168,7 @@ def status_view() -> View:
     return View(
         scope=[KEY, "_uday"],
         touched=lambda b: b.select(KEY, F.col("dateutc").cast("date").alias("_uday")),
+        kept_under=F.col("_uday"),
         needed_days=_days_around("_uday", 0, 0),
         compute=_status_parts,
     )
@@ -167,56 +187,78 @@ def read_status(spark: SparkSession, work: str) -> DataFrame:
 # ends at the station's first reading after d, which lies on d or on the next day
 # with readings. To find that day and the reading just before any day without
 # scanning a station's history, the view keeps a small table of day edges: the
-# first and last current reading of every (station, UTC day), versioned per batch
+# first and last current reading of every (station, UTC day), a state table
 # like the results.
 
 OUTAGE_SCOPE = [KEY, "_day"]
+EDGE_BUCKETS = 16
 
 
-def _latest(spark: SparkSession, folder: str, scope: list[str]) -> DataFrame:
-    rows = spark.read.parquet(folder)
-    latest = rows.groupBy(*scope).agg(F.max("batch").alias("batch"))
-    return rows.join(latest, scope + ["batch"], "inner").drop("batch")
+def _edges(spark: SparkSession, work: str, edge: str) -> StateTable:
+    """The first and last current reading of each station and UTC day, by stations' hash."""
+    schema = f"{KEY} string, _day date, first {edge}, last {edge}, version long"
+    bucket = F.pmod(F.xxhash64(KEY), F.lit(EDGE_BUCKETS))
+    return StateTable(spark, f"{work}/edges", T.StructType.fromDDL(schema), bucket, _newest(OUTAGE_SCOPE))
 
 
-def _apply_outage_batch(work: str, max_gap_s: int):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = _land(batch, work, batch_id).select(KEY, "_day").distinct()
-        log = _read_log(spark, f"{work}/log")
-
-        def current_days(days: DataFrame) -> DataFrame:
-            pruned = _of_days(log, days).join(days, OUTAGE_SCOPE, "left_semi")
-            return current_readings(pruned.select(*READING_COLUMNS)).withColumn("_day", F.col("dateutc").cast("date"))
+class _TouchedDays:
+    """The station-days that a batch touched, with all that their neighbours' results can depend on."""
 
-        edges = current_days(touched).groupBy(*OUTAGE_SCOPE).agg(
-            F.min("dateutc").alias("first"), F.max("dateutc").alias("last")
+    def __init__(self, batch: DataFrame, batch_id: int, work: str, edge_type: str, edge: Column):
+        self.spark, self.batch_id = batch.sparkSession, batch_id
+        self.log = _log(self.spark, work)
+        self.log.add(batch, batch_id)
+        self.cached: list[DataFrame] = []
+        self.days = self.kept(self.log.added(batch_id).select(KEY, F.col("dateutc").cast("date").alias("_day")).distinct())
+        found = self.current(self.days).groupBy(*OUTAGE_SCOPE).agg(
+            F.min_by(edge, F.col("dateutc")).alias("first"), F.max_by(edge, F.col("dateutc")).alias("last")
         )
-        edges.write.mode("overwrite").parquet(f"{work}/edges/batch={batch_id}")
-        # Per station, one row per day with readings: bounded by the time span.
+        table = _edges(self.spark, work, edge_type)
+        table.add(found.withColumn("version", F.lit(batch_id).cast("long")), batch_id)
+        buckets = [row[0] for row in table.added(batch_id).select(PART).distinct().collect()]
+        # One row for each day with readings of the stations that the batch touched.
+        self.edges = self.kept(table.merge(table.read(batch_id, buckets).join(self.days.select(KEY).distinct(), KEY, "left_semi")))
+
+    def kept(self, df: DataFrame) -> DataFrame:
+        """``df``, a row per station-day, kept while the batch runs, as several steps read it."""
+        self.cached.append(df.persist())
+        return df
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
+
+    def current(self, days: DataFrame) -> DataFrame:
+        """The current readings of these station-days, with ``_day``."""
+        rows = self.log.read(self.batch_id, _days(days)).withColumn("_day", F.col("dateutc").cast("date"))
+        rows = rows.join(days, OUTAGE_SCOPE, "left_semi").select(*READING_COLUMNS)
+        return current_readings(rows).withColumn("_day", F.col("dateutc").cast("date"))
+
+
+def _outage_results(spark: SparkSession, work: str) -> StateTable:
+    found = f"{KEY} string, _day date, outage_start timestamp_ntz, outage_end timestamp_ntz, gap_s long"
+    return _results(spark, work, OUTAGE_SCOPE, F.col("_day"), T.StructType.fromDDL(found))
+
+
+def _apply_outage_batch(work: str, max_gap_s: int):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        touched = _TouchedDays(batch, batch_id, work, "timestamp_ntz", F.col("dateutc"))
         days = Window.partitionBy(KEY).orderBy("_day")
-        all_edges = (
-            _latest(spark, f"{work}/edges", OUTAGE_SCOPE)
-            .join(touched.select(KEY).distinct(), KEY, "left_semi")
-            .withColumn("_next_day", F.lead("_day").over(days))
-            .withColumn("_prev_last", F.lag("last").over(days))
-        )
-        hit = all_edges.join(touched, OUTAGE_SCOPE, "left_semi")
-        scopes = hit.select(*OUTAGE_SCOPE).unionByName(
+        edges = touched.edges.withColumn("_next_day", F.lead("_day").over(days)).withColumn("_prev_last", F.lag("last").over(days))
+        hit = edges.join(touched.days, OUTAGE_SCOPE, "left_semi")
+        scopes = touched.kept(hit.select(*OUTAGE_SCOPE).unionByName(
             hit.filter(F.col("_next_day").isNotNull()).select(KEY, F.col("_next_day").alias("_day"))
-        ).distinct()
-        scopes.write.mode("overwrite").parquet(f"{work}/scopes/batch={batch_id}")
-        scopes = spark.read.parquet(f"{work}/scopes/batch={batch_id}")
-        prev_last = all_edges.join(scopes, OUTAGE_SCOPE, "left_semi").select(*OUTAGE_SCOPE, "_prev_last")
-        cur = current_days(scopes).join(prev_last, OUTAGE_SCOPE, "left")
+        ).distinct())
+        prev_last = edges.join(scopes, OUTAGE_SCOPE, "left_semi").select(*OUTAGE_SCOPE, "_prev_last")
+        cur = touched.current(scopes).join(prev_last, OUTAGE_SCOPE, "left")
         in_day = Window.partitionBy(KEY, "_day").orderBy("dateutc")
         prev = F.coalesce(F.lag("dateutc").over(in_day), F.col("_prev_last"))
         found = cur.withColumn("outage_start", prev).withColumn("outage_end", F.col("dateutc"))
         found = found.withColumn("gap_s", seconds_between(F.col("outage_start"), F.col("outage_end")))
         found = found.filter(F.col("outage_start").isNotNull() & (F.col("gap_s") >= F.lit(max_gap_s)))
-        found.select(KEY, "_day", "outage_start", "outage_end", "gap_s").write.mode("overwrite").parquet(
-            f"{work}/results/batch={batch_id}"
-        )
+        found = found.select(*OUTAGE_SCOPE, "outage_start", "outage_end", "gap_s")
+        _put(_outage_results(batch.sparkSession, work), OUTAGE_SCOPE, scopes, found, batch_id)
+        touched.release()
 
     return run
 
@@ -235,9 +277,7 @@ def start_outage_view(
 
 
 def read_outages(spark: SparkSession, work: str) -> DataFrame:
-    latest = spark.read.parquet(f"{work}/scopes").groupBy(*OUTAGE_SCOPE).agg(F.max("batch").alias("batch"))
-    results = spark.read.parquet(f"{work}/results")
-    return results.join(latest, OUTAGE_SCOPE + ["batch"], "inner").select(KEY, "outage_start", "outage_end", "gap_s")
+    return _current_results(_outage_results(spark, work)).select(KEY, "outage_start", "outage_end", "gap_s")
 
 
 # Windy spells, scoped to (station, UTC day of the spell's start).
@@ -250,24 +290,21 @@ def read_outages(spark: SparkSession, work: str) -> DataFrame:
 # readings covers every spell the batch can change. Spells are stored per start
 # day; the top k per station are ranked when the view is read.
 
+def _spell_results(spark: SparkSession, work: str) -> StateTable:
+    found = (
+        f"{KEY} string, _day date, started_utc timestamp_ntz, ended_utc timestamp_ntz, avg_value double, max_value double, "
+        "duration_s long"
+    )
+    return _results(spark, work, OUTAGE_SCOPE, F.col("_day"), T.StructType.fromDDL(found))
+
+
 def _apply_spell_batch(work: str, max_gap_s: int):
     from stationwise.operators.streaks import WIND_SPEC, spells
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = _land(batch, work, batch_id).select(KEY, "_day").distinct()
-        log = _read_log(spark, f"{work}/log")
-
-        def current_days(days: DataFrame) -> DataFrame:
-            pruned = _of_days(log, days).join(days, OUTAGE_SCOPE, "left_semi")
-            return current_readings(pruned.select(*READING_COLUMNS)).withColumn("_day", F.col("dateutc").cast("date"))
-
         windy = F.coalesce(F.col("windspeedmph") > 0, F.lit(False))
         edge = F.struct(F.col("dateutc").alias("t"), windy.alias("ok"))
-        edges = current_days(touched).groupBy(*OUTAGE_SCOPE).agg(
-            F.min_by(edge, F.col("dateutc")).alias("first"), F.max_by(edge, F.col("dateutc")).alias("last")
-        )
-        edges.write.mode("overwrite").parquet(f"{work}/edges/batch={batch_id}")
+        touched = _TouchedDays(batch, batch_id, work, "struct<t: timestamp_ntz, ok: boolean>", edge)
         days = Window.partitionBy(KEY).orderBy("_day")
         linked = (
             F.lag("last").over(days).isNotNull()
@@ -276,29 +313,27 @@ def _apply_spell_batch(work: str, max_gap_s: int):
             & (seconds_between(F.lag("last.t").over(days), F.col("first.t")) < F.lit(max_gap_s))
         )
         chains = (
-            _latest(spark, f"{work}/edges", OUTAGE_SCOPE)
-            .join(touched.select(KEY).distinct(), KEY, "left_semi")
+            touched.edges
             .withColumn("_new_chain", (~F.coalesce(linked, F.lit(False))).cast("bigint"))
             .withColumn("_chain", F.sum("_new_chain").over(days.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("_prev_chain", F.lag("_chain").over(days))
             .withColumn("_next_chain", F.lead("_chain").over(days))
         )
-        hit = chains.join(touched, OUTAGE_SCOPE, "left_semi")
+        hit = chains.join(touched.days, OUTAGE_SCOPE, "left_semi")
         wanted = (
             hit.select(KEY, F.explode(F.array("_prev_chain", "_chain", "_next_chain")).alias("_chain"))
             .filter(F.col("_chain").isNotNull())
             .distinct()
         )
-        scopes = chains.join(wanted, [KEY, "_chain"], "left_semi").select(*OUTAGE_SCOPE)
-        scopes.write.mode("overwrite").parquet(f"{work}/scopes/batch={batch_id}")
-        scopes = spark.read.parquet(f"{work}/scopes/batch={batch_id}")
+        scopes = touched.kept(chains.join(wanted, [KEY, "_chain"], "left_semi").select(*OUTAGE_SCOPE))
         found = spells(
-            current_days(scopes).drop("_day"), WIND_SPEC["value"], WIND_SPEC["cond"],
+            touched.current(scopes).drop("_day"), WIND_SPEC["value"], WIND_SPEC["cond"],
             WIND_SPEC["min_duration_s"], WIND_SPEC["max_places"], max_gap_s,
         )
-        found.withColumn("_day", F.col("started_utc").cast("date")).write.mode("overwrite").parquet(
-            f"{work}/results/batch={batch_id}"
-        )
+        found = found.withColumn("_day", F.col("started_utc").cast("date"))
+        results = _spell_results(batch.sparkSession, work)
+        _put(results, OUTAGE_SCOPE, scopes, found.select(*OUTAGE_SCOPE, *results.schema["rows"].dataType.elementType.names), batch_id)
+        touched.release()
 
     return run
 
@@ -320,6 +355,5 @@ def read_wind_streaks(spark: SparkSession, work: str, k: int = 5, tz: str = DEFA
     """The top ``k`` spells per station from the latest version of every start day."""
     from stationwise.operators.streaks import present, rank_per_station
 
-    latest = spark.read.parquet(f"{work}/scopes").groupBy(*OUTAGE_SCOPE).agg(F.max("batch").alias("batch"))
-    found = spark.read.parquet(f"{work}/results").join(latest, OUTAGE_SCOPE + ["batch"], "inner")
-    return present(rank_per_station(found.drop("batch", "_day"), k), tz)
+    found = _current_results(_spell_results(spark, work)).drop("_day")
+    return present(rank_per_station(found, k), tz)
