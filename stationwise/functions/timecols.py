@@ -38,7 +38,10 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def to_local(ts: ColumnOrName, tz: str | Column) -> Column:
     """Local wall-clock time in zone ``tz`` of a UTC wall-clock time."""
-    return F.convert_timezone(F.lit("UTC"), _lit_or_col(tz), _col(ts))
+    zone = _lit_or_col(tz)
+    if isinstance(tz, Column):
+        zone = F.when(zone == "ROC", "Asia/Taipei").otherwise(zone)  # the one IANA name that Java lacks
+    return F.convert_timezone(F.lit("UTC"), zone, _col(ts))
 
 
 def local_date(ts: ColumnOrName, tz: str | Column) -> Column:

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationwise.operators import approx, current, daily, hourly, ingest, outages, quality, runs, streaks, wind_rose as rose
+from stationwise.operators import (
+    approx, comparison, current, daily, hourly, ingest, outages, quality, rainfall, rolling, runs, streaks, wind_rose as rose,
+)
 from stationwise.plans import compaction_check, ingest_jobs, reports
 from stationwise.sources import store, tables
 
@@ -91,6 +93,22 @@ def gust_spells(spark, tables_dir):
     return streaks.gust_spells(_obs(spark, tables_dir))
 
 
+def storms(spark, tables_dir):
+    return streaks.storms(_obs(spark, tables_dir))
+
+
+def hourly_rain_from_counter(spark, tables_dir):
+    return rainfall.hourly_rain_from_counter(_obs(spark, tables_dir), _stations(spark, tables_dir))
+
+
+def rolling_records(spark, tables_dir):
+    return rolling.rolling_records(_obs(spark, tables_dir), _stations(spark, tables_dir))
+
+
+def reference_station_comparison(spark, tables_dir):
+    return comparison.reference_comparison(_obs(spark, tables_dir))
+
+
 def outage_report_by_month(spark, tables_dir):
     return outages.outages_by_month(_obs(spark, tables_dir))
 
