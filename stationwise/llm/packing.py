@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.llm.common import checkpointed, fresh, shared_dir
-from stationwise.llm.tokens import encoder
+from stationwise.llm.tokens import TEXTS_AT_ONCE, encoder
 
 PIECES_AT_ONCE = 100_000
 END = b"\0\0\0\0"  # token id 0 ends a document
@@ -30,11 +30,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataF
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 rows = []
-                part = batch.slice(first, 500)
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    ids = encode(text.as_py()) + END
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                for doc_id, ids in zip(part.column(0).to_pylist(), encode(part.column(1))):
+                    ids += END
                     total = len(ids) // 4
                     cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                     rows += [(doc_id, i, a, b - a, ids[4 * a : 4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]

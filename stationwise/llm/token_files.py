@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationwise.llm.tokens import encoder
+from stationwise.llm.tokens import TEXTS_AT_ONCE, encoder
 
 END = b"\0\0\0\0"  # token id 0 ends a document
 SCHEMA = "doc_id long, n_tokens long, tokens array<int>"
@@ -30,9 +30,9 @@ def write_token_files(
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                ids = [encode(text.as_py()) + END for text in part.column(1)]
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                ids = [of_text + END for of_text in encode(part.column(1))]
                 ends = [0]
                 for x in ids:
                     ends.append(ends[-1] + len(x) // 4)

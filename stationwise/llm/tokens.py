@@ -9,10 +9,14 @@ import struct
 from collections.abc import Callable
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
 REMEMBERED = 500_000
+TEXTS_AT_ONCE = 2_000  # how many texts callers should pass together
 
 # How byte-level tokenizers split a text into the parts within which they merge bytes.
 _RULE = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
@@ -22,7 +26,6 @@ _ASCII_PARTS = re.compile(_RULE.replace("{L}", "A-Za-z").replace("{N}", "0-9"),
 _RARE = re.compile("[\U00020000-\U0010ffff]")
 # They write printable bytes as the characters of that number, the others as those from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_SPACE_AMID_SPACES = re.compile(r"\s \s")
 _BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
@@ -35,11 +38,11 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Remembered(dict):
-    """Works out a missing value when asked for it, and keeps about the ``REMEMBERED`` last used.
+class _Parts(dict):
+    """Part of a text -> its ids: works out missing ones, and keeps about the ``REMEMBERED`` last used.
 
     When half that many are held, they become the older ones, in place of those before them; an
-    older value that is asked for again comes back, so frequent words stay.
+    older one that is asked for again comes back, so frequent parts stay.
     """
 
     def __init__(self, work_out: Callable[[str], bytes]):
@@ -47,15 +50,15 @@ class _Remembered(dict):
         self.work_out = work_out
         self.older: dict[str, bytes] = {}
 
-    def __missing__(self, key: str) -> bytes:
+    def __missing__(self, part: str) -> bytes:
+        ids = self.older.get(part)
+        if ids is None:
+            ids = self.work_out(part)
         if len(self) >= REMEMBERED // 2:
             self.older = dict(self)
             self.clear()
-        value = self.older.get(key)
-        if value is None:
-            value = self.work_out(key)
-        self[key] = value
-        return value
+        self[part] = ids
+        return ids
 
 
 class Encoder:
@@ -80,15 +83,26 @@ class Encoder:
             and kind["model"]["type"] == "BPE"
         )
         self.special = [t["content"] for t in kind.get("added_tokens", [])]
-        self.words = _Remembered(self._word)
-        self.endings = _Remembered(self._part)
+        self.parts = _Parts(self._part)
+        self.words = _Parts(self._word)
+
+    def _after_spaces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces of text that each follow a space, that space included.
+
+        Only words and other parts are remembered, as they come again in other pieces.
+        """
+        words, parts = self.words, self.parts
+        return [
+            words[piece]
+            if piece.isalpha()
+            else b"".join([parts[part] for part in (_ASCII_PARTS if piece.isascii() else _PARTS).findall(" " + piece)])
+            for piece in pieces
+        ]
 
     def _word(self, word: str) -> bytes:
-        """The ids of a word that follows a space, that space included."""
-        parts = (_ASCII_PARTS if word.isascii() else _PARTS).findall(" " + word)
-        if len(parts) == 1:
-            return self._part(parts[0])
-        return b"".join([self.words[part[1:]] if part[0] == " " else self.endings[part] for part in parts])
+        # Unicode versions differ in what a letter is, so a word can still fall into parts.
+        parts = _PARTS.findall(" " + word) if not word.isascii() else [" " + word]
+        return b"".join([self._part(part) for part in parts])
 
     def _part(self, part: str) -> bytes:
         if part.isascii() and part[1:].isalpha():
@@ -97,20 +111,60 @@ class Encoder:
             as_bytes = part.encode().decode("latin-1").translate(_BYTES)
         return _packed([token.id for token in self.tokenizer.model.tokenize(as_bytes)])
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers; nothing for an empty or null text."""
-        if not text:
-            return b""
-        if (
-            not self.by_words
-            or _RARE.search(text)
-            or _SPACE_AMID_SPACES.search(text)
-            or any(s in text for s in self.special)
-        ):
-            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        first, *rest = text.split(" ")
-        start = [self.endings[part] for part in _PARTS.findall(first)]
-        return b"".join(start) + b"".join(map(self.words.__getitem__, rest))
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers; nothing for an empty or null text.
+
+        All words of the texts are collected first, so that a word is looked up once however often it comes.
+        """
+        if not len(texts):
+            return []
+        texts = texts.fill_null("")
+        if not self.by_words:
+            return [self._whole(text) for text in texts.to_pylist()]
+        lists = pc.split_pattern(texts, " ")
+        starts = lists.offsets.to_numpy().astype(np.int64)
+        coded = lists.flatten().dictionary_encode()
+        words, at = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+        whole = self._for_the_tokenizer(texts, words, at, starts)
+
+        ids = self._after_spaces(words)
+        firsts, first_at = np.unique(at[starts[:-1]], return_inverse=True)  # these follow no space
+        ids += [b"".join([self.parts[part] for part in _PARTS.findall(words[i])]) for i in firsts]
+        at[starts[:-1]] = len(words) + first_at
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        begins, numbers = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
+        counts = sizes[at]
+        ends = np.cumsum(counts)
+        found = numbers[np.repeat(begins[at] - ends + counts, counts) + np.arange(ends[-1])].tobytes()
+        cuts = [0, *(4 * ends[starts[1:] - 1]).tolist()]
+        out = [found[a:b] for a, b in zip(cuts, cuts[1:])]
+        for i in whole:
+            out[i] = self._whole(texts[i].as_py())
+        return out
+
+    def _whole(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _for_the_tokenizer(self, texts: pa.Array, words: list[str], at: np.ndarray, starts: np.ndarray) -> set[int]:
+        """The texts that cannot be cut ahead of each space."""
+        found: set[int] = set()
+        for special in self.special:
+            found.update(np.flatnonzero(pc.match_substring(texts, special).to_numpy(zero_copy_only=False)).tolist())
+        if (np.frombuffer(texts.buffers()[2] or b"", np.uint8) >= 0xF0).any():
+            found.update(i for i, text in enumerate(texts.to_pylist()) if _RARE.search(text))
+        # A space is amid others if the word before it ends, and the word after it begins, with white space. An
+        # empty word stands for another space, but for one at either end of a text.
+        empty = np.fromiter((not word for word in words), bool, len(words))
+        white_end = np.fromiter((word[-1:].isspace() for word in words), bool, len(words))
+        white_start = np.fromiter((word[:1].isspace() for word in words), bool, len(words))
+        before, after = (white_end | empty)[at], (white_start | empty)[at]
+        first, last = starts[:-1], starts[1:] - 1
+        before[first] &= ~empty[at[first]]
+        after[last] &= ~empty[at[last]]
+        before[last] = False  # the next word is another text's
+        amid = np.flatnonzero(before[:-1] & after[1:])
+        found.update((np.searchsorted(starts, amid, side="right") - 1).tolist())
+        return found
 
 
 @cache

@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,9 +23,12 @@ def test_encoder_equals_the_tokenizer():
     encoder, plain = Encoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
     r = random.Random(2)
     bits = [" ", " ", "  ", "\n", "\t", "\r", "a", "the", "é", "ß", "1", "½", "'s", "'", ".", "!!", "<|endoftext|>", "\x1c", "\xa0", "漢", "\0", "\U00020001"]
-    for _ in range(5000):
-        text = "".join(r.choices(bits, k=r.randint(0, 9)))
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+    texts = ["".join(r.choices(bits, k=r.randint(0, 9))) for _ in range(5000)] + [None, "", " ", "a ", " a", "a  b"]
+    for first in range(0, len(texts), 700):
+        some = texts[first : first + 700]
+        for text, ids in zip(some, encoder.encode(pa.array(some)), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
+    assert encoder.encode(pa.array([], pa.string())) == []
 
 
 def test_pieces_are_whole_and_sequences_full(odd_docs):
@@ -73,7 +77,8 @@ def test_token_files_round_trip(spark, odd_docs, no_docs, tmp_path):
         if r.doc_id is not None:
             assert r.tokens == [*plain_ids(texts[r.doc_id]), 0]
         start += r.n_tokens
-    chunk = pq.ParquetFile(next((tmp_path / "t").glob("part-*.parquet"))).metadata.row_group(0).column(2)
+    largest = max((tmp_path / "t").glob("part-*.parquet"), key=lambda p: p.stat().st_size)
+    chunk = pq.ParquetFile(largest).metadata.row_group(0).column(2)
     assert "RLE_DICTIONARY" in chunk.encodings
     plan = read_token_files(spark, str(tmp_path / "t")).select(F.sum("n_tokens"))
     assert "tokens:array" not in plan._jdf.queryExecution().executedPlan().toString()
