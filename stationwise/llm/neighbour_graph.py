@@ -24,7 +24,7 @@ BACK_LINKS = 24  # links from others that a round looks at for each node, drawn
 TABLES = 6  # groupings that the first links come from; the last one is random
 GROUP = 1_000  # vectors that a grouping compares with each other
 FOUND = 12  # nearest vectors that one comparison reports for each node
-PART = 4_000  # nodes whose links are joined together
+PART = 250  # nodes whose links are joined together
 QUERY_PART = 200
 FOLLOWED = 64  # vectors whose links a search follows in one round
 LINK = "array<struct<distance float, node long>>"
