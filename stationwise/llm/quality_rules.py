@@ -93,8 +93,8 @@ def _calibrated(score: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """(text, good): documents with a quality label, at most about ``most``, chosen by doc_id alone."""
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", (F.col("quality") == 1).alias("good"))
-    part = min(1.0, most / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000)).groupBy("doc_id")
+    limit = min(2**63 - 1, most * 2**63 // max(1, known.count()))  # of all 63-bit hashes, so that any share is met
+    chosen = known.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 1) <= F.lit(limit)).groupBy("doc_id")
     return docs.select("doc_id", "text").join(F.broadcast(chosen.agg(F.max("good").alias("good"))), "doc_id")
 
 

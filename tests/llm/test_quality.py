@@ -61,3 +61,10 @@ def test_classifier_on_texts_it_has_not_seen(spark, odd_docs, no_docs):
 def test_isotonic_levels():
     levels = isotonic(np.arange(5.0), np.array([0.0, 1.0, 0.0, 1.0, 0.5]), np.array([1.0, 1.0, 1.0, 1.0, 3.0]))
     assert levels.tolist() == [0.0, 0.5, 0.5, 0.625, 0.625]
+
+
+def test_small_shares_still_draw_labels(spark):
+    labels = spark.range(6_000_000).selectExpr("id AS doc_id", "1 AS quality")
+    docs = spark.range(6_000_000).selectExpr("id AS doc_id", "'so' AS text")
+    assert 0 < labelled_sample(docs, labels, 5).count() < 20
+    assert labelled_sample(docs.where("doc_id < 10"), labels.where("doc_id < 10"), 100).count() == 10
