@@ -63,5 +63,4 @@ def rolling_records(
     wind = rolling_sums(every, "windspeedmph", wind_s).where(ends & (F.col("n") > 0))
     wind = wind.where(epoch_seconds("segment_start") <= epoch_seconds("dateutc") - wind_s)
     mean = F.try_divide(F.col("total"), F.col("n").cast("decimal(20,0)"))
-    hours = lambda s: f"{s // 3600} h"
-    return _records(rain, f"rain {hours(rain_s)}", F.col("total")).unionByName(_records(wind, f"wind {hours(wind_s)}", mean))
+    return _records(rain, f"rain {rain_s // 3600} h", F.col("total")).unionByName(_records(wind, f"wind {wind_s // 3600} h", mean))
