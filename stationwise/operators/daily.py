@@ -62,7 +62,12 @@ def daily_rollup_station_zone(
 
 
 def _rollup(cur: DataFrame, since: str) -> DataFrame:
-    agg = cur.groupBy(KEY, "day").agg(
+    return filled_days(_spine(cur, since), day_values(cur))
+
+
+def day_values(cur: DataFrame) -> DataFrame:
+    """What the readings of each station and ``day`` come to, for ``filled_days``."""
+    return cur.groupBy(KEY, "day").agg(
         F.max("dailyrainin").alias("_rain"),
         F.count(F.lit(1)).alias("_n"),
         mean_exact(F.col("windspeedmph"), 3).alias("_wind"),
@@ -70,11 +75,14 @@ def _rollup(cur: DataFrame, since: str) -> DataFrame:
         F.min("tempf").alias("min_tempf"),
         F.max("tempf").alias("max_tempf"),
     )
-    dense = _spine(cur, since).join(agg, [KEY, "day"], "left")
-    return dense.select(
+
+
+def filled_days(spine: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows of ``daily_rollup`` for the days of ``spine``, whether they have values or not."""
+    return spine.join(values, [KEY, "day"], "left").select(
         KEY,
         "day",
-        F.col("month").cast("int").alias("month"),
+        F.month("day").cast("int").alias("month"),
         F.coalesce("_rain", F.lit(0.0)).alias("rain_in"),
         F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_readings"),
         F.coalesce("_wind", F.lit(0.0)).alias("avg_wind_mph"),

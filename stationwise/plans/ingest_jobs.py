@@ -69,6 +69,7 @@ class Merge:
 
     changes: DataFrame  # per month that got readings: month_utc, n_added, n_replaced
     landed: DataFrame  # the new readings that are now in the table: station_id, dateutc, change ('added' or 'replaced')
+    incoming: DataFrame  # all new readings, one per station and time
 
 
 def merge_readings(spark: SparkSession, table: str, incoming: DataFrame) -> Merge:
@@ -102,7 +103,7 @@ def merge_readings(spark: SparkSession, table: str, incoming: DataFrame) -> Merg
         kept = stored(landed).join(landed, keys, "left_anti")
         winners = new.join(landed, keys, "left_semi")
         overwrite_months(kept.unionByName(winners), table)
-    return Merge(changes, landed.drop(PARTITION, "arrival_seq"))
+    return Merge(changes, landed.drop(PARTITION, "arrival_seq"), new)
 
 
 def incremental_ingest_reports(spark: SparkSession, paths: IngestPaths, default_station: str = "default") -> DataFrame:

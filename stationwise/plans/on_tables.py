@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwise.operators import (
-    approx, comparison, current, daily, hourly, ingest, outages, quality, rainfall, rolling, runs, streaks, wind_rose as rose,
+    approx, comparison, current, daily, hourly, ingest, outages, quality, rainfall, rolling, runs, streaks, summaries,
+    wind_rose as rose,
 )
-from stationwise.plans import compaction_check, ingest_jobs, reports
+from stationwise.plans import compaction_check, daily_table, ingest_jobs, reports
 from stationwise.sources import store, tables
 
 
@@ -274,6 +275,13 @@ def approx_active_stations_hourly(spark, tables_dir):
     return approx.approx_active_stations_hourly(_obs(spark, tables_dir))
 
 
+def monthly_fleet_distribution(spark, tables_dir):
+    """Summaries of each station and day are stored first; the months come from these alone."""
+    path = store.scratch_dir(spark, "summaries")
+    summaries.daily_summaries(_obs(spark, tables_dir)).write.parquet(path)
+    return summaries.monthly_distribution(spark.read.parquet(path))
+
+
 # Ingest and the table.
 
 def parse_reports(spark, tables_dir):
@@ -349,6 +357,14 @@ def incremental_ingest_reports(spark, tables_dir):
     return ingest_jobs.incremental_ingest_reports(spark, paths)
 
 
+def refresh_daily_rollup(spark, tables_dir):
+    """Reports merged into the stored readings, and the stored daily table brought up to date: which days changed."""
+    paths, days = _ingest_paths(spark, tables_dir), store.scratch_dir(spark, "days")
+    store.write_current(_obs(spark, tables_dir), paths.table)
+    daily_table.write_days(daily_rollup(spark, tables_dir), days)
+    return daily_table.refresh_daily_rollup(spark, paths, days)
+
+
 def unstored_report_fields(spark, tables_dir):
     return ingest.unstored_report_fields(_reports(spark, tables_dir))
 
