@@ -1,4 +1,4 @@
-"""Licence phrases and notices against comparing every line and every run of words with every notice."""
+"""Licence phrases and notices against comparing every run of words with every notice."""
 
 import re
 from collections import Counter
@@ -19,6 +19,17 @@ WRAPPED = [
 ]
 
 
+# Sentences made up for the test, with the labels of the notices in them.
+NAMED = [
+    ("Released under the BSD license.", ["bsd"]),
+    ("The film was released under the new license of the studio", []),
+    (" ".join(["released", *["so"] * 300, "under", *["it"] * 300, "the", *["is"] * 300, "license", "mit"]), []),
+    ("Licensed under the GNU General Public License, version 2.0", []),  # the phrase tells
+    ("Released under the Apache license", []),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", ["isc"]),
+]
+
+
 def words_of(text):
     lower = "".join(c.lower() if c.isascii() else c for c in text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
@@ -28,12 +39,12 @@ def scan(doc_id, text):
     words = words_of(text)
     places = sorted((i, label) for phrase, label in PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split())
     found, score = set(), 0.0
-    run = run_words(NOTICES)
-    runs = [words[i : i + run] for i in range(max(1, len(words) - run + 1))]
-    for place in [*map(words_of, (text or "").split("\n")), *runs]:
-        for label, notice in NOTICES:
-            share = len(set(notice.split()) & set(place)) / len(set(notice.split()))
-            if share >= 0.8:
+    for label, notice, must in NOTICES:
+        wanted, run = set(notice.split()), run_words(notice)
+        for i in range(max(1, len(words) - run + 1)):
+            place = set(words[i : i + run])
+            share = len(wanted & place) / len(wanted)
+            if share >= 0.8 and set(must.split()) <= place:
                 found.add(label)
                 score = max(score, share)
     return doc_id, len(words), tuple(places), tuple(sorted(found)), 1.0 if places else score
@@ -54,5 +65,11 @@ def test_wrapped_notices_are_found(spark):
     assert got == {i: ([label], 1.0) for i, (label, _) in enumerate(WRAPPED)}
 
 
+def test_no_licence_without_its_name(spark):
+    texts = [t for t, _ in NAMED] + [t.replace(" ", "\n") for t, _ in NAMED]  # line breaks change nothing
+    got = {r.doc_id: r.notices for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(len(texts))] == [labels for _, labels in NAMED] * 2
+
+
 def test_no_rows(no_docs):
     assert scan_licenses(no_docs).count() == 0
