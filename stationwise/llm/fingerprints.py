@@ -92,8 +92,9 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     with columns of ``docs`` is avoided by underscores at the new names' ends.
     """
     high, low = fresh(docs, "fingerprint_high"), fresh(docs, "fingerprint_low")
-    hashed = docs.select(F.xxhash64("text").alias("text_hash"), F.sha2("text", 256).alias("sha"), "text")
-    distinct = fingerprint_texts(hashed, "text", ["text_hash", "sha"])
-    keys = distinct.select(F.col("text_hash").alias("k1"), F.col("sha").alias("k2"), F.col("high").alias(high), F.col("low").alias(low))
-    same = (F.xxhash64(docs["text"]) == F.col("k1")) & F.sha2(docs["text"], 256).eqNullSafe(F.col("k2"))
-    return docs.join(keys, same).drop("k1", "k2")
+    key = fresh(docs, "text_key")
+    of_text = F.struct(F.xxhash64("text").alias("hash"), F.sha2("text", 256).alias("sha"))
+    # One copy of each text, so that a text with many copies has no more votes than another.
+    texts = docs.select(of_text.alias(key), "text").dropDuplicates([key])
+    found = fingerprint_texts(texts, "text", [key]).withColumnsRenamed({"high": high, "low": low})
+    return docs.withColumn(key, of_text).join(found, key).select(*(f"`{c}`" for c in docs.columns), high, low)

@@ -138,18 +138,14 @@ def dedup_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     doc_id and text are one document: both keep the same lines. Other texts, null ones
     included, stay as they are.
     """
-    removed = fresh(docs, "removed_lines")
-    found = repeated_lines(docs, min_words).select(
-        F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), F.col("lines").alias("found_lines")
-    )
-    same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
-    lines = _lines("text")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("found_lines"))
-    text = F.array_join(F.transform(left, lambda i: F.get(F.col("all_lines"), i)), "\n")
-    joined = docs.join(found, same, "left").withColumn("all_lines", F.when(F.col("found_id").isNotNull() | F.col("found_hash").isNotNull(), lines))
-    return joined.withColumns(
+    removed, found = fresh(docs, "removed_lines"), fresh(docs, "found")
+    repeated = repeated_lines(docs, min_words)
+    repeated = repeated.select(F.struct(*repeated.columns).alias(found))
+    same = docs["doc_id"].eqNullSafe(F.col(f"{found}.doc_id")) & (F.xxhash64(docs["text"]) == F.col(f"{found}.text_hash"))
+    left = F.filter(_lines("text"), lambda line, i: ~F.array_contains(f"{found}.lines", i))
+    return docs.join(repeated, same, "left").withColumns(
         {
-            "text": F.when(F.col("all_lines").isNotNull(), text).otherwise(F.col("text")),
-            removed: F.coalesce(F.size("found_lines"), F.lit(0)).cast("long"),
+            "text": F.when(F.col(found).isNotNull(), F.array_join(left, "\n")).otherwise(F.col("text")),
+            removed: F.coalesce(F.size(f"{found}.lines"), F.lit(0)).cast("long"),
         }
-    ).drop("found_id", "found_hash", "found_lines", "all_lines")
+    ).drop(found)

@@ -197,29 +197,28 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     source of their own. New columns replace those of the same name.
     """
     docs = docs.drop("source_size", "target", "size", "shards")
-    plan = broadcast_if_small(checkpointed(draw_plan(docs, weights, share, seed)))
-    at = fresh(docs, "dealt")
-    rows = docs.withColumn(at, _dealt(docs, seed)).alias("docs")
-    joined = rows.join(plan.alias("plan"), F.col("docs.source").eqNullSafe(F.col("plan.source")))
-    block = F.pmod(f"docs.{at}", "plan.blocks").cast("int")
-    later = F.array_position("later", block.cast("long")).cast("int")  # from 1; 0 if it is not there
+    plan = checkpointed(draw_plan(docs, weights, share, seed))
+    at, name = fresh(docs, "dealt"), fresh(docs, "plan")
+    plan = broadcast_if_small(plan.select(F.struct(*plan.columns).alias(name)))
+    joined = docs.withColumn(at, _dealt(docs, seed)).join(plan, docs["source"].eqNullSafe(F.col(name)["source"]))
+    rounds, blocks, whole, later = (F.col(name)[c] for c in ("rounds", "blocks", "whole", "later"))
+    block = F.pmod(F.col(at), blocks).cast("int")
+    turn = F.array_position(later, block.cast("long")).cast("int")  # from 1; 0 if it is not there
     # The last round has the first blocks, then the later ones, then the picked documents.
     last = (
-        F.when(block < F.col("whole"), block)
-        .when(later > 0, F.col("whole") + later - 1)
-        .when(F.array_contains("picked", F.col(f"docs.{at}")), F.col("whole") + F.size("later"))
+        F.when(block < whole, block)
+        .when(turn > 0, whole + turn - 1)
+        .when(F.array_contains(F.col(name)["picked"], F.col(at)), whole + F.size(later))
     )
-    times = F.col("rounds") + last.isNotNull().cast("int")
+    times = rounds + last.isNotNull().cast("int")
     turns = F.filter(F.sequence(F.lit(0), F.lit(int(MOST))), lambda i: i < times)
-    place = F.col("rounds") * F.col("plan.blocks") + last
-    shards = F.transform(
-        turns, lambda i: F.get("plan.shard_of", F.when(i < F.col("rounds"), i * F.col("plan.blocks") + block).otherwise(place))
-    )
+    place = rounds * blocks + last
+    shards = F.transform(turns, lambda i: F.get(F.col(name)["shard_of"], F.when(i < rounds, i * blocks + block).otherwise(place)))
     return joined.select(
-        *(F.col(f"docs.`{c}`") for c in docs.columns),
-        word_count(F.col("docs.text")).alias("size"),
-        "plan.source_size",
-        "plan.target",
+        *(F.col(f"`{c}`") for c in docs.columns),
+        word_count(F.col("text")).alias("size"),
+        F.col(name)["source_size"].alias("source_size"),
+        F.col(name)["target"].alias("target"),
         shards.alias("shards"),
     )
 

@@ -60,7 +60,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that repeat earlier ones."""
-    return dedup_lines(_documents(spark, tables_dir)).select("doc_id", "text", "removed_lines")
+    return dedup_lines(_documents(spark, tables_dir).select("doc_id", "text"))
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
