@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwise.llm.common import WORD, shared_dir
+from stationwise.llm.common import WORD, fresh, shared_dir
 from stationwise.llm.line_dedup import dedup_lines
 from stationwise.llm.mixing import mixed_documents
 from stationwise.llm.near_duplicates import drop_near_duplicates
@@ -28,9 +28,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that repeat earlier ones, and drops documents of which no word is left."""
-    cut = dedup_lines(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike(WORD))
+    cut, removed = dedup_lines(docs), F.col(fresh(docs, "removed_lines"))
+    cut = cut.where((removed == 0) | F.col("text").rlike(WORD))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
+        cut = cut.withColumn("n_chars", F.when(removed > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
     return cut.select(*docs.columns)
 
 
