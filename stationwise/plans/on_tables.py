@@ -476,3 +476,14 @@ def stream_wind_streaks(spark, tables_dir):
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     return views.read_wind_streaks(spark, work)
+
+
+def outage_alert_history(spark, tables_dir):
+    """Every outage alert that the stream of readings raised, those withdrawn by late readings included."""
+    from stationwise.streaming import alerts
+    from stationwise.streaming import ingest as si
+
+    work = store.scratch_dir(spark, "alerts")
+    source = _as_stream_source(f"{tables_dir}/observations.parquet")
+    si.run_to_end([alerts.start_alerts(spark, source, work, f"{work}-checkpoint")])
+    return alerts.read_alerts(spark, work)
