@@ -124,9 +124,12 @@ def parse_reports(reports: DataFrame, default_station: str = "default", keep: tu
     ``default_station`` when there is none. ``keep`` names report columns to carry
     along (for example ``received_at``).
     """
-    s = _split_body(_with_reason(reports).filter(F.col("reason").isNull()))
+    return _readings(_split_body(_with_reason(reports).filter(F.col("reason").isNull())), default_station, keep)
+
+
+def _readings(split: DataFrame, default_station: str, keep: tuple[str, ...]) -> DataFrame:
     keys, values = F.col("_keys"), F.col("_values")
-    s = s.withColumn("_passkey", _lookup(keys, values, "PASSKEY"))
+    s = split.withColumn("_passkey", _lookup(keys, values, "PASSKEY"))
     passkey = F.col("_passkey")
     head = [
         F.when(passkey.isNotNull(), F.sha2(passkey, 256)).otherwise(F.lit(default_station)).alias("station_id"),
@@ -137,6 +140,44 @@ def parse_reports(reports: DataFrame, default_station: str = "default", keep: tu
     return _typed_measures(s).select(*head, *MEASURE_NAMES, *keep)
 
 
+# Percent escapes of one character in well-formed UTF-8, by its number of bytes.
+_NEXT = "%[89AB][0-9A-F]"
+_ESCAPED_CHARACTER = "|".join(
+    [
+        "%[0-7][0-9A-F]",
+        f"%(?:C[2-9A-F]|D[0-9A-F]){_NEXT}",
+        f"(?:%E0%[AB][0-9A-F]|%E[1-9A-CEF]{_NEXT}|%ED%[89][0-9A-F]){_NEXT}",
+        f"(?:%F0%[9AB][0-9A-F]|%F[1-3]{_NEXT}|%F4%8[0-9A-F]){_NEXT}{_NEXT}",
+    ]
+)
+
+
+def percent_decoded(text: Column) -> Column:
+    """``text`` with its percent escapes read as UTF-8. Escapes that are malformed or no UTF-8 stay as they are."""
+    parts = F.regexp_extract_all(text, F.lit(f"(?i){_ESCAPED_CHARACTER}|[^%]+|%"), F.lit(0))
+    escaped = F.transform(parts, lambda p: F.when(p.startswith("%") & (p != "%"), F.decode(F.unhex(F.replace(p, F.lit("%"), F.lit(""))), "UTF-8")).otherwise(p))
+    return F.when(text.contains("%"), F.array_join(escaped, "")).otherwise(text)
+
+
+def repaired_reports(rejected: DataFrame, default_station: str = "default") -> DataFrame:
+    """Every row of ``rejected_reports`` as a reading, with its ``payload`` and ``reason``.
+
+    Tokens without exactly one '=' are left out, then percent escapes in keys and values are decoded. What is decoded is
+    not split again. ``station_id`` and ``dateutc`` are NULL where there is still no valid time.
+    """
+    tokens = F.filter(F.split(_body(F.col("payload")), "&", -1), lambda t: _count(t, "=") == 1)
+    split = rejected.withColumn("_tokens", F.reverse(tokens)).withColumns(
+        {
+            "_keys": F.transform("_tokens", lambda t: percent_decoded(F.substring_index(t, "=", 1))),
+            "_values": F.transform("_tokens", lambda t: percent_decoded(F.substring_index(t, "=", -1))),
+        }
+    )
+    good = F.coalesce(_time_text().rlike(_TIME_TEXT), F.lit(False))
+    rows = _readings(split.withColumn("_good", good), default_station, ("payload", "reason", "_good"))
+    valid = F.col("_good") & F.col("dateutc").isNotNull()
+    return rows.withColumns({c: F.when(valid, F.col(c)) for c in ("station_id", "dateutc")}).drop("_good")
+
+
 def _finite_number(text: Column) -> Column:
     """Whether a value counts as a number for a measure with decimals."""
     number = F.trim(text).try_cast("double")

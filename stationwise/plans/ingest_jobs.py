@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwise.operators.current import current_readings
-from stationwise.operators.ingest import carry_forward, parse_reports, rejected_reports
+from stationwise.operators.ingest import carry_forward, parse_reports, rejected_reports, repaired_reports
 from stationwise.sources.store import (
     PARTITION, append_readings, overwrite_months, read_table, scratch_dir, write_current,
 )
@@ -119,3 +119,22 @@ def incremental_ingest_reports(spark: SparkSession, paths: IngestPaths, default_
     after = read_table(spark, paths.table).groupBy(PARTITION).agg(F.count("*").alias("n_after"))
     counted = after.join(merged.changes, PARTITION, "left").na.fill(0, ["n_added", "n_replaced"])
     return counted.select(PARTITION, (F.col("n_after") - F.col("n_added")).alias("n_before"), "n_added", "n_replaced", "n_after")
+
+
+def recover_rejected_reports(spark: SparkSession, paths: IngestPaths, still_rejected: str, default_station: str = "default") -> DataFrame:
+    """Repairs the reports in ``paths.quarantine`` and merges them into ``paths.table`` as of when they landed.
+
+    Returns what became of each: ``stored`` if the table now holds it, ``superseded`` if it holds a later arrival for that
+    station and time, or ``rejected``. The latter are written to ``still_rejected``, a quarantine of their own, which is
+    overwritten. The table holds one row per station and time, as ``batch_ingest_reports`` leaves it; a rerun changes nothing.
+    """
+    rejected = spark.read.schema("arrival_seq bigint, payload string, reason string").parquet(paths.quarantine)
+    repaired = repaired_reports(rejected, default_station)
+    repaired.where("dateutc IS NULL").select("arrival_seq", "payload", "reason").write.mode("overwrite").parquet(still_rejected)
+    merge_readings(spark, paths.table, repaired.where("dateutc IS NOT NULL").select(*READING_COLUMNS))
+    held = read_table(spark, paths.table).select("station_id", "dateutc", F.col("arrival_seq").alias("held_seq"))
+    outcome = (
+        F.when(F.col("dateutc").isNull(), "rejected").when(F.col("held_seq") == F.col("arrival_seq"), "stored").otherwise("superseded")
+    )
+    found = repaired.select("arrival_seq", "reason", "station_id", "dateutc").join(held, ["station_id", "dateutc"], "left")
+    return found.select("arrival_seq", "reason", outcome.alias("outcome"), "station_id", "dateutc")

@@ -350,6 +350,13 @@ def batch_ingest_reports(spark, tables_dir):
     return ingest_jobs.batch_ingest_reports(spark, _ingest_paths(spark, tables_dir), _obs(spark, tables_dir))
 
 
+def recover_rejected_reports(spark, tables_dir):
+    """Reports that the batch ingest rejects, repaired where that is possible and merged into the table it leaves."""
+    paths = _ingest_paths(spark, tables_dir)
+    ingest_jobs.batch_ingest_reports(spark, paths, _obs(spark, tables_dir))
+    return ingest_jobs.recover_rejected_reports(spark, paths, store.scratch_dir(spark, "still-rejected"))
+
+
 def incremental_ingest_reports(spark, tables_dir):
     """Reports merged into a table that holds the stored readings: what changed in each month."""
     paths = _ingest_paths(spark, tables_dir)
