@@ -92,12 +92,12 @@ def pack(pieces: DataFrame, capacity: int = 2048, at_once: int = PIECES_AT_ONCE)
     packed on their own by best-fit decreasing. A lower bound certifies a partition whose bin
     count it reaches. Bins with room left go back, all from partitions with a gap and the
     loosest one from a certified partition; their documents meet in fewer partitions and are
-    packed again, until one partition is left or a round saves nothing. Results depend on the
-    rows alone, and rows that repeat are packed each on its own. Columns of ``pieces`` called
-    like the new ones are replaced.
+    packed again, until one partition is left. A round that needs no fewer bins than its documents
+    had ends it too, and they keep their places. Results depend on the rows alone, and rows that
+    repeat are packed each on its own. Columns of ``pieces`` called like the new ones are replaced.
     """
     pieces = checkpointed(pieces.drop("sequence_id", "offset"))
-    bins_left = None
+    before, bins_before = None, 0
     done, turn = [], 0
     again = fresh(pieces, "again")
     schema = [*pieces.schema.fields]
@@ -124,12 +124,16 @@ def pack(pieces: DataFrame, capacity: int = 2048, at_once: int = PIECES_AT_ONCE)
             yield from table.to_batches(max_chunksize=10_000)
 
         packed = checkpointed(pieces.repartition(parts).mapInArrow(pack_partition, ddl))
-        loose_bins = packed.where(again).select("sequence_id").distinct().count()
-        if parts == 1 or loose_bins == bins_left:
+        if before is not None and packed.select("sequence_id").distinct().count() >= bins_before:
+            done.append(before)
+            break
+        if parts == 1:
             done.append(packed.drop(again))
             break
         done.append(packed.where(~F.col(again)).drop(again))
-        pieces, bins_left, turn = packed.where(again).drop(again, "sequence_id", "offset"), loose_bins, turn + 1
+        before = packed.where(again).drop(again)
+        bins_before = before.select("sequence_id").distinct().count()
+        pieces, turn = before.drop("sequence_id", "offset"), turn + 1
 
     out = done[0]
     for more in done[1:]:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stationwise.llm import packing
 from stationwise.llm.packing import best_fit_decreasing, fewest_bins, pack, token_pieces
 from stationwise.llm.token_files import ids_crc32, read_token_files, with_starts, write_token_files
 from stationwise.llm.tokens import Encoder, default_tokenizer
@@ -64,6 +65,22 @@ def test_bound_holds_and_best_fit_reaches_it():
         assert (np.bincount(bins, lengths) <= 64).all() and (offsets + lengths <= 64).all()
 
 
+def test_packing_ends_when_no_sequence_is_saved(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(packing, "checkpointed", lambda df: rounds.append(df) or df.checkpoint())
+    lengths = np.random.default_rng(0).integers(1, 2049, 6_000)
+    pieces = spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths)], "doc_id long, length long")
+    rows = pack(pieces, at_once=500).collect()
+    assert len(rounds) <= 7
+    assert sorted(r.doc_id for r in rows) == list(range(6_000))
+    used = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == used.get(r.sequence_id, 0)
+        used[r.sequence_id] = r.offset + r.length
+    assert max(used.values()) <= 2048
+    assert len(used) <= 1.03 * (best_fit_decreasing(lengths, 2048)[0].max() + 1)
+
+
 def test_token_files_round_trip(spark, odd_docs, no_docs, tmp_path):
     write_token_files(odd_docs, str(tmp_path / "t"), default_tokenizer())
     table = with_starts(read_token_files(spark, str(tmp_path / "t")))
