@@ -32,8 +32,6 @@ _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Two '=' inside one token: the report is malformed.
 _TWO_EQUALS_IN_TOKEN = r"=[^&]*="
-# The value of the last dateutc token.
-_LAST_TIME_VALUE = r"(?s)^(?:.*&)?dateutc=([^&]*)"
 
 
 def _count(text: Column, char: str) -> Column:
@@ -44,65 +42,71 @@ def _body(payload: Column) -> Column:
     return F.regexp_replace(payload, r"^[^=]*[/?]", "")
 
 
-def _lookup(keys: Column, values: Column, key: str) -> Column:
+def _lookup(keys: Column, values: Column, key: str | Column) -> Column:
     """The last value of ``key``; NULL when absent. ``keys``/``values`` are reversed."""
-    pos = F.array_position(keys, F.lit(key))
-    return F.when(pos > 0, F.element_at(values, pos.cast("int")))
+    return F.get(values, F.array_position(keys, F.lit(key)).cast("int") - 1)
+
+
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with ``columns``, worked out once for each row.
+
+    The optimizer moves later filters ahead of plain columns and repeats the whole expression in them for each use. It
+    moves none ahead of generated rows, of which this makes one for each row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))
 
 
 def _typed_measures(df: DataFrame) -> DataFrame:
     """Adds the 19 typed measures from the reversed key/value arrays.
 
-    Each step is its own projection (look up, trim, read, drop non-finite) so
-    that every intermediate is computed once per row; folded into one nested
-    expression, the lookup would be repeated for each use.
+    They are read as two arrays, of whole and of decimal numbers. An expression of its own for each measure makes the
+    generated code too long for the JVM to compile, and it then runs many times slower.
     """
     keys, values = F.col("_keys"), F.col("_values")
-    df = df.select("*", *[F.trim(_lookup(keys, values, m)).alias(f"_t_{m}") for m in MEASURE_NAMES])
-    read = []
-    for m, dtype in MEASURES:
-        t = F.col(f"_t_{m}")
-        if isinstance(dtype, T.IntegerType):
-            read.append(F.when(t.rlike(_INTEGER_TEXT), t.try_cast("int")).alias(f"_n_{m}"))
-        else:
-            read.append(F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double")).alias(f"_n_{m}"))
-    df = df.select("*", *read)
-    final = []
-    for m, dtype in MEASURES:
-        n = F.col(f"_n_{m}")
-        if isinstance(dtype, T.IntegerType):
-            final.append(n.alias(m))
-        else:
-            final.append(F.when(~F.isnan(n) & (F.abs(n) != F.lit(float("inf"))), n).alias(m))
-    return df.select("*", *final)
+    whole = [m for m, dtype in MEASURES if isinstance(dtype, T.IntegerType)]
+    decimal = [m for m in MEASURE_NAMES if m not in whole]
+
+    def texts(names: list[str]) -> Column:
+        return F.transform(F.array(*map(F.lit, names)), lambda m: F.trim(_lookup(keys, values, m)))
+
+    numbers = F.transform(texts(decimal), lambda t: F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double")))
+    df = _once(
+        df,
+        _whole=F.transform(texts(whole), lambda t: F.when(t.rlike(_INTEGER_TEXT), t.try_cast("int"))),
+        _decimal=F.transform(numbers, lambda n: F.when(~F.isnan(n) & (F.abs(n) != F.lit(float("inf"))), n)),
+    )
+    read = {m: F.get(c, F.lit(i)) for c, names in (("_whole", whole), ("_decimal", decimal)) for i, m in enumerate(names)}
+    return df.select("*", *(read[m].alias(m) for m in MEASURE_NAMES))
 
 
 def _with_reason(reports: DataFrame) -> DataFrame:
-    """Adds ``_body`` and ``reason`` (NULL for an accepted report), using searches on the
-    body text only, so the check stays cheap wherever the optimizer places it.
+    """Adds ``_body`` and ``reason`` (NULL for an accepted report), using searches on the body text only.
 
     Every token holds exactly one '=' when no token holds two and the body has one
     '=' per token (one more than it has '&').
     """
-    df = reports.withColumn("_body", _body(F.col("payload")))
+    df = _once(reports, _body=_body(F.col("payload")))
     body = F.col("_body")
-    text = F.replace(F.regexp_extract(body, _LAST_TIME_VALUE, 1), F.lit("+"), F.lit(" "))
+    tokens = F.concat(F.lit("&"), body)
+    last_time = F.substring_index(F.substring_index(tokens, "&dateutc=", -1), "&", 1)
+    df = _once(df, _time=F.replace(last_time, F.lit("+"), F.lit(" ")))
+    text = F.col("_time")
     good_time = text.rlike(_TIME_TEXT) & text.try_cast("timestamp_ntz").isNotNull()
     reason = (
         F.when(body.rlike(_TWO_EQUALS_IN_TOKEN) | (_count(body, "=") != _count(body, "&") + 1), F.lit("bad_token"))
-        .when(~body.rlike(r"(?:^|&)dateutc="), F.lit("missing_time"))
+        .when(~tokens.contains("&dateutc="), F.lit("missing_time"))
         .when(~good_time, F.lit("bad_time"))
     )
-    return df.withColumn("reason", reason)
+    return _once(df, reason=reason).drop("_time")
 
 
 def _split_body(df: DataFrame) -> DataFrame:
     """Adds the body's keys and values, both reversed so the first match is the last one."""
-    toks = F.split(F.col("_body"), "&", -1)
-    return df.withColumn("_tokens", toks).withColumn(
-        "_keys", F.reverse(F.transform("_tokens", lambda t: F.substring_index(t, "=", 1)))
-    ).withColumn(
-        "_values", F.reverse(F.transform("_tokens", lambda t: F.substr(t, F.instr(t, F.lit("=")) + 1)))
+    df = _once(df, _tokens=F.reverse(F.split(F.col("_body"), "&", -1)))
+    return _once(
+        df,
+        _keys=F.transform("_tokens", lambda t: F.substring_index(t, "=", 1)),
+        _values=F.transform("_tokens", lambda t: F.substring_index(t, "=", -1)),
     )
 
 

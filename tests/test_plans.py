@@ -36,3 +36,10 @@ def test_readings_scanned_once(spark, sf0001, name):
     plan = executed_plan(getattr(on_tables, name)(spark, sf0001))
     assert plan.count("observations.parquet") == 1
     assert "ReusedExchange" in plan
+
+
+def test_reports_are_read_once_whatever_filters_follow(spark, sf0001):
+    readings = on_tables.parse_reports(spark, sf0001).where("station_id IS NOT NULL AND dateutc IS NOT NULL")
+    plan = readings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
+    assert plan.count("split(") == 1
