@@ -1,6 +1,6 @@
 import pytest
 
-from stationwise.plans.compaction_check import compare_analyses, differing_rows
+from stationwise.plans.compaction_check import SHUFFLES_END, compare_analyses, differing_rows
 
 SCHEMA = "a string, b double"
 
@@ -31,3 +31,16 @@ def test_compaction_changes_no_analysis(spark, sf0001):
     rows = compacted_queries_unchanged(spark, sf0001).collect()
     assert len(rows) == 41
     assert all(r.n_differing == 0 and r.n_raw == r.n_compacted > 0 for r in rows), rows
+
+
+def test_shuffled_rows_go_as_each_analysis_ends(spark):
+    seen = []
+
+    def analysis(s, d):
+        seen.append(s.conf.get(SHUFFLES_END))
+        return s.createDataFrame([("x", 1.0)], SCHEMA)
+
+    before = spark.conf.get(SHUFFLES_END)
+    compare_analyses(spark, {"one": analysis}, "raw", "copy")
+    assert seen == ["true", "true"]
+    assert spark.conf.get(SHUFFLES_END) == before
