@@ -57,6 +57,20 @@ def latest_per_key(readings: DataFrame) -> DataFrame:
     return keyed.groupBy(KEY, "dateutc").agg(*(F.max_by(c, order).alias(c) for c in rest)).select(*cols)
 
 
+def latest_rows(readings: DataFrame) -> DataFrame:
+    """As ``latest_per_key``, for results that keep all columns, such as stored tables.
+
+    The row moves as one value with one arrival number, where a value for each column brings a number
+    for each. That halves what is sorted and shuffled.
+    """
+    keyed = readings.filter(F.col(KEY).isNotNull() & F.col("dateutc").isNotNull())
+    row = F.struct(*(c for c in readings.columns if c not in (KEY, "dateutc")))
+    order = F.coalesce(F.col("arrival_seq"), F.lit(-(2**63)).cast("long"))
+    # Times differ more than stations do, so rows sort faster by them.
+    latest = keyed.groupBy("dateutc", KEY).agg(F.max_by(row, order).alias("_row"))
+    return latest.select("dateutc", KEY, "_row.*").select(*readings.columns)
+
+
 def current_readings(readings: DataFrame) -> DataFrame:
     """One row per (station_id, dateutc): the whole row of its latest arrival."""
     latest = readings if PREPARED in readings.columns else latest_per_key(readings)
@@ -70,7 +84,7 @@ def upsert_readings(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     the winner depends only on the union of rows.
     """
     both = existing.select(*READING_COLUMNS).unionByName(incoming.select(*READING_COLUMNS))
-    return current_readings(both)
+    return latest_rows(both)
 
 
 def readings_as_of(readings: DataFrame, as_of_seq: int | Column) -> DataFrame:

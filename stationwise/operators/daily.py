@@ -47,7 +47,15 @@ def _spine(cur_with_day: DataFrame, since: str) -> DataFrame:
 def daily_rollup(readings: DataFrame, since: str = DEFAULT_SINCE, tz: str | Column = DEFAULT_TZ) -> DataFrame:
     """Dense daily table: rain (largest daily counter), readings, mean wind, top gust,
     temperature range. Empty days have zero rain, readings, wind and gust, NULL temperatures."""
-    return _rollup(_with_local_day(bucketed_current(readings), tz), since)
+    return rollup_current(bucketed_current(readings), since, tz)
+
+
+def rollup_current(current: DataFrame, since: str = DEFAULT_SINCE, tz: str | Column = DEFAULT_TZ) -> DataFrame:
+    """``daily_rollup`` of readings of which there is one per station and time, as in a table that ``write_current`` left.
+
+    Nothing has to bring copies together, so each day's sums are shuffled and no readings are.
+    """
+    return _rollup(_with_local_day(current, tz), since)
 
 
 def daily_rollup_station_zone(

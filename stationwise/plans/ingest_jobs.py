@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwise.operators.current import current_readings
+from stationwise.operators.current import current_readings, latest_rows
 from stationwise.operators.ingest import carry_forward, parse_reports, rejected_reports, repaired_reports
 from stationwise.sources.store import (
     PARTITION, append_readings, overwrite_months, read_table, scratch_dir, write_current,
@@ -82,7 +82,7 @@ def merge_readings(spark: SparkSession, table: str, incoming: DataFrame) -> Merg
     """
     # Parsed readings are used several times, so they are kept.
     path = scratch_dir(spark, "landed")
-    append_readings(current_readings(incoming), path)
+    append_readings(latest_rows(incoming), path)
     new = read_table(spark, path)
 
     def stored(months: DataFrame) -> DataFrame:

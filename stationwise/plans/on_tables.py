@@ -368,7 +368,7 @@ def refresh_daily_rollup(spark, tables_dir):
     """Reports merged into the stored readings, and the stored daily table brought up to date: which days changed."""
     paths, days = _ingest_paths(spark, tables_dir), store.scratch_dir(spark, "days")
     store.write_current(_obs(spark, tables_dir), paths.table)
-    daily_table.write_days(daily_rollup(spark, tables_dir), days)
+    daily_table.write_days(daily.rollup_current(store.read_table(spark, paths.table)), days)
     return daily_table.refresh_daily_rollup(spark, paths, days)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationwise.operators.current import latest_per_key
+from stationwise.operators.current import latest_rows
 from stationwise.schema import READING_COLUMNS, READINGS_SCHEMA
 
 PARTITION = "month_utc"
@@ -53,7 +53,7 @@ def write_current(readings: DataFrame, path: str, mode: str = "overwrite") -> No
     """
     order = [PARTITION, "station_id", "dateutc"]
     (
-        with_month(latest_per_key(readings.select(*READING_COLUMNS)))
+        with_month(latest_rows(readings.select(*READING_COLUMNS)))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .write.mode(mode)

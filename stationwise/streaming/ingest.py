@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stationwise.operators.current import current_readings
+from stationwise.operators.current import latest_rows
 from stationwise.operators.ingest import parse_reports, rejected_reports
 from stationwise.schema import READING_COLUMNS, REPORT_SCHEMA
 from stationwise.sources.store import PARTITION, read_table, with_month
@@ -87,7 +87,7 @@ def ingested_readings(spark: SparkSession, paths: StreamPaths, existing: DataFra
     rows = read_table(spark, paths.table).select(*READING_COLUMNS)
     if existing is not None:
         rows = existing.select(*READING_COLUMNS).unionByName(rows)
-    return current_readings(rows)
+    return latest_rows(rows)
 
 
 def quarantined(spark: SparkSession, paths: StreamPaths) -> DataFrame:

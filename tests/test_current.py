@@ -1,6 +1,6 @@
 """Latest-arrival rule when one key holds most of the log."""
 
-from stationwise.operators.current import current_readings
+from stationwise.operators.current import current_readings, upsert_readings
 from tests.helpers import readings
 
 
@@ -45,3 +45,11 @@ def test_only_used_columns_are_read_and_rows_move_once(spark, sf0001):
     schema = plan("wind_streaks").split("ReadSchema: struct<")[1].split(">")[0]
     assert {c.split(":")[0] for c in schema.split(",")} == {"station_id", "arrival_seq", "dateutc", "windspeedmph"}
     assert plan("upsert_readings").count("Exchange hashpartitioning") == 1
+
+
+def test_merged_rows_move_as_one_value(spark):
+    old = readings(spark, [{"dateutc": "2024-03-01 10:00:00", "tempf": 50, "arrival_seq": 1}])
+    new = readings(spark, [{"dateutc": "2024-03-01 10:00:00", "humidity": 41, "arrival_seq": 2}])
+    merged = upsert_readings(old, new)
+    assert merged.collect() == new.collect()
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("partial_max_by(") == 1

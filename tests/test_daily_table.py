@@ -1,6 +1,6 @@
 """Keeping the daily table up to date gives the table that a full rebuild gives. The reports are made up for the tests."""
 
-from stationwise.operators.daily import DAILY_COLUMNS, daily_rollup
+from stationwise.operators.daily import DAILY_COLUMNS, daily_rollup, rollup_current
 from stationwise.plans import on_tables
 from stationwise.plans.daily_table import read_days, refresh_daily_rollup, write_days
 from stationwise.plans.ingest_jobs import IngestPaths
@@ -53,3 +53,13 @@ def test_refresh_equals_rebuild_on_tables(spark, sf0001):
     found = set(spark_rows(on_tables.refresh_daily_rollup(spark, sf0001)))
     merged = on_tables.upsert_readings(spark, sf0001)
     assert found == differences(on_tables.daily_rollup(spark, sf0001), daily_rollup(merged))
+
+
+def test_stored_readings_are_summed_where_they_lie(spark, tmp_path):
+    times = ("2025-01-02 20:00:00", "2025-01-02 21:00:00", "2025-01-02 21:00:00", "2025-01-05 20:00:00")
+    log = readings(spark, [dict(dateutc=t, tempf=50 + i, windspeedmph=i) for i, t in enumerate(times)])
+    write_current(log, str(tmp_path / "table"))
+    days = rollup_current(read_table(spark, str(tmp_path / "table")))
+    assert sorted(spark_rows(days)) == sorted(spark_rows(daily_rollup(log)))
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION" not in plan and "max_by" not in plan
