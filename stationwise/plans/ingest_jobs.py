@@ -13,7 +13,7 @@ from stationwise.sources.store import (
     PARTITION, append_readings, overwrite_months, read_table, scratch_dir, write_current,
 )
 from stationwise.sources.tables import scan_reports
-from stationwise.schema import READING_COLUMNS
+from stationwise.schema import READING_COLUMNS, READINGS_SCHEMA
 
 
 @dataclass
@@ -42,7 +42,10 @@ def batch_ingest_reports(
     rejected_reports(reports).write.mode("overwrite").parquet(paths.quarantine)
     parsed = parse_reports(reports, default_station)
     if fill_missing:
-        parsed = carry_forward(parsed, numbering=reports.select("arrival_seq"))
+        # Filling reads the readings twice, so they are parsed into a table first.
+        path = scratch_dir(spark, "parsed")
+        parsed.write.parquet(path)
+        parsed = carry_forward(spark.read.schema(READINGS_SCHEMA).parquet(path))
     # The writer applies the latest-arrival rule itself, so the merge is just a union here.
     merged = existing.select(*READING_COLUMNS).unionByName(parsed.select(*READING_COLUMNS))
     write_current(merged, paths.table, mode="overwrite")

@@ -5,6 +5,7 @@ import glob
 import os
 
 from stationwise.operators.current import current_readings
+from stationwise.plans import ingest_jobs
 from stationwise.plans.ingest_jobs import IngestPaths, incremental_ingest_reports
 from stationwise.schema import REPORT_SCHEMA
 from stationwise.sources.store import read_table, write_current
@@ -59,3 +60,12 @@ def test_no_reports(spark, tmp_path):
     write_current(readings(spark, [dict(dateutc="2025-01-01 00:00:00")]), paths.table)
     land(spark, paths.reports, [])
     assert [tuple(r)[1:] for r in incremental_ingest_reports(spark, paths).collect()] == [(1, 0, 0, 1)]
+
+
+def test_reports_are_parsed_once_before_filling(spark, tmp_path, monkeypatch):
+    paths = IngestPaths(land(spark, str(tmp_path / "landed"), [(1, "2025-01-05+00:00:00", 60.5), (2, "2025-01-06+00:00:00", "-")]), str(tmp_path / "table"), str(tmp_path / "rejected"))
+    filled, fill = [], ingest_jobs.carry_forward
+    monkeypatch.setattr(ingest_jobs, "carry_forward", lambda parsed, **how: filled.append(parsed) or fill(parsed, **how))
+    table = ingest_jobs.batch_ingest_reports(spark, paths, readings(spark, []), fill_missing=True)
+    assert [row.tempf for row in table.orderBy("dateutc").collect()] == [60.5, 60.5]
+    assert not any(file.startswith(f"file://{paths.reports}") for file in filled[0].inputFiles())
