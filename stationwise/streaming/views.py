@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationwise.functions.timecols import hour_start, local_date, seconds_between
-from stationwise.operators.current import KEY, current_readings
+from stationwise.operators.current import KEY, current_readings, latest_rows
 from stationwise.operators.daily import observed_daily_rainfall
 from stationwise.operators.hourly import observed_hours
 from stationwise.operators.quality import STATUS_VALUES
@@ -38,7 +38,7 @@ from stationwise.streaming.state import PART, StateTable
 @dataclass
 class View:
     """A live view: how a batch names the groups it touches, the day by whose month a group is kept, which UTC
-    days' readings a touched group needs, and how to compute groups' rows from current readings."""
+    days' readings a touched group needs, and how to compute groups' rows from readings, replaced ones included."""
 
     scope: list[str]
     touched: Callable[[DataFrame], DataFrame]
@@ -56,7 +56,7 @@ def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 def _log(spark: SparkSession, work: str) -> StateTable:
     """All readings so far, by UTC day; replaced ones go when a day is merged."""
-    return StateTable(spark, f"{work}/log", READINGS_SCHEMA, F.col("dateutc").cast("date"), current_readings)
+    return StateTable(spark, f"{work}/log", READINGS_SCHEMA, F.col("dateutc").cast("date"), latest_rows)
 
 
 def _days(days: DataFrame) -> list[str]:
@@ -104,7 +104,7 @@ def _apply_batch(view: View, work: str):
         log.add(batch, batch_id)
         touched = view.touched(log.added(batch_id)).distinct()
         needed = log.read(batch_id, _days(view.needed_days(touched)))
-        _put(_view_results(spark, view, work), view.scope, touched, view.compute(current_readings(needed)), batch_id)
+        _put(_view_results(spark, view, work), view.scope, touched, view.compute(needed), batch_id)
 
     return run
 
@@ -139,7 +139,7 @@ def daily_rainfall_view(tz: str = DEFAULT_TZ) -> View:
         touched=lambda b: b.select(KEY, local_date(F.col("dateutc"), tz).alias("day")),
         kept_under=F.col("day"),
         needed_days=_days_around("day", 1, 1),
-        compute=lambda cur: observed_daily_rainfall(cur, tz),
+        compute=lambda readings: observed_daily_rainfall(readings, tz),
     )
 
 
@@ -154,7 +154,8 @@ def hourly_view() -> View:
     )
 
 
-def _status_parts(cur: DataFrame) -> DataFrame:
+def _status_parts(readings: DataFrame) -> DataFrame:
+    cur = current_readings(readings)
     last = F.max_by(F.struct(F.col("arrival_seq"), F.col("dateutc").alias("last_dateutc"), *STATUS_VALUES),
                     F.col("arrival_seq"))
     return cur.groupBy(KEY, F.col("dateutc").cast("date").alias("_uday")).agg(
@@ -228,11 +229,14 @@ class _TouchedDays:
         for df in self.cached:
             df.unpersist()
 
+    def readings(self, days: DataFrame) -> DataFrame:
+        """The readings of these station-days, replaced ones included."""
+        rows = self.log.read(self.batch_id, _days(days)).withColumn("_day", F.col("dateutc").cast("date"))
+        return rows.join(days, OUTAGE_SCOPE, "left_semi").select(*READING_COLUMNS)
+
     def current(self, days: DataFrame) -> DataFrame:
         """The current readings of these station-days, with ``_day``."""
-        rows = self.log.read(self.batch_id, _days(days)).withColumn("_day", F.col("dateutc").cast("date"))
-        rows = rows.join(days, OUTAGE_SCOPE, "left_semi").select(*READING_COLUMNS)
-        return current_readings(rows).withColumn("_day", F.col("dateutc").cast("date"))
+        return current_readings(self.readings(days)).withColumn("_day", F.col("dateutc").cast("date"))
 
 
 def _outage_results(spark: SparkSession, work: str) -> StateTable:
@@ -327,7 +331,7 @@ def _apply_spell_batch(work: str, max_gap_s: int):
         )
         scopes = touched.kept(chains.join(wanted, [KEY, "_chain"], "left_semi").select(*OUTAGE_SCOPE))
         found = spells(
-            touched.current(scopes).drop("_day"), WIND_SPEC["value"], WIND_SPEC["cond"],
+            touched.readings(scopes), WIND_SPEC["value"], WIND_SPEC["cond"],
             WIND_SPEC["min_duration_s"], WIND_SPEC["max_places"], max_gap_s,
         )
         found = found.withColumn("_day", F.col("started_utc").cast("date"))
