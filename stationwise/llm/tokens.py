@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
+from codecs import charmap_decode
 from collections.abc import Callable
 from functools import cache
 
@@ -24,9 +24,14 @@ _PARTS = regex.compile(_RULE.replace("{L}", r"\p{L}").replace("{N}", r"\p{N}"))
 _ASCII_PARTS = re.compile(_RULE.replace("{L}", "A-Za-z").replace("{N}", "0-9"), re.ASCII)  # same, but faster
 # Up to U+1FFFF the classes in that pattern are the same for this library and the tokenizers'.
 _RARE = re.compile("[\U00020000-\U0010ffff]")
+# Latin letters: every Unicode version in use has them as such.
+_LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
 # They write printable bytes as the characters of that number, the others as those from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_OTHERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_BYTES = "".join(chr(_OTHERS.get(b, b)) for b in range(256))
+_SPACE = _BYTES[32]
+_STOPS = {",", ".", ";", ":", "!", "?"}  # each is a part of its own between a letter and a space
 
 
 def default_tokenizer() -> str:
@@ -35,7 +40,12 @@ def default_tokenizer() -> str:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.array(ids, "<u4").tobytes()
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    """As ``to_pylist``, without an Arrow object for each string."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
 
 
 class _Parts(dict):
@@ -83,6 +93,9 @@ class Encoder:
             and kind["model"]["type"] == "BPE"
         )
         self.special = [t["content"] for t in kind.get("added_tokens", [])]
+        self.tokenize = self.tokenizer.model.tokenize
+        ids = np.arange(max(self.tokenizer.get_vocab().values(), default=-1) + 1, dtype="<u4")
+        self.packed = [i.tobytes() for i in ids]
         self.parts = _Parts(self._part)
         self.words = _Parts(self._word)
 
@@ -92,24 +105,31 @@ class Encoder:
         Only words and other parts are remembered, as they come again in other pieces.
         """
         words, parts = self.words, self.parts
-        return [
-            words[piece]
-            if piece.isalpha()
-            else b"".join([parts[part] for part in (_ASCII_PARTS if piece.isascii() else _PARTS).findall(" " + piece)])
-            for piece in pieces
-        ]
+        found = []
+        for piece in pieces:
+            if piece.isalpha():
+                ids = words[piece]
+            elif piece[-1:] in _STOPS and _LETTERS.fullmatch(piece, 0, len(piece) - 1):
+                ids = words[piece[:-1]] + parts[piece[-1]]
+            else:
+                ids = b"".join([parts[part] for part in (_ASCII_PARTS if piece.isascii() else _PARTS).findall(" " + piece)])
+            found.append(ids)
+        return found
 
     def _word(self, word: str) -> bytes:
+        if word.isascii():
+            return self._tokens(_SPACE + word)
+        if _LETTERS.fullmatch(word):
+            return self._part(" " + word)
         # Unicode versions differ in what a letter is, so a word can still fall into parts.
-        parts = _PARTS.findall(" " + word) if not word.isascii() else [" " + word]
-        return b"".join([self._part(part) for part in parts])
+        return b"".join([self._part(part) for part in _PARTS.findall(" " + word)])
 
     def _part(self, part: str) -> bytes:
-        if part.isascii() and part[1:].isalpha():
-            as_bytes = part.replace(" ", chr(_BYTES[32]))
-        else:
-            as_bytes = part.encode().decode("latin-1").translate(_BYTES)
-        return _packed([token.id for token in self.tokenizer.model.tokenize(as_bytes)])
+        return self._tokens(charmap_decode(part.encode(), "strict", _BYTES)[0])
+
+    def _tokens(self, as_bytes: str) -> bytes:
+        packed = self.packed
+        return b"".join([packed[token.id] for token in self.tokenize(as_bytes)])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers; nothing for an empty or null text.
@@ -120,11 +140,11 @@ class Encoder:
             return []
         texts = texts.fill_null("")
         if not self.by_words:
-            return [self._whole(text) for text in texts.to_pylist()]
+            return [self._whole(text) for text in _strings(texts)]
         lists = pc.split_pattern(texts, " ")
         starts = lists.offsets.to_numpy().astype(np.int64)
         coded = lists.flatten().dictionary_encode()
-        words, at = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+        words, at = _strings(coded.dictionary), coded.indices.to_numpy().astype(np.int64)
         whole = self._for_the_tokenizer(texts, words, at, starts)
 
         ids = self._after_spaces(words)
@@ -151,12 +171,13 @@ class Encoder:
         for special in self.special:
             found.update(np.flatnonzero(pc.match_substring(texts, special).to_numpy(zero_copy_only=False)).tolist())
         if (np.frombuffer(texts.buffers()[2] or b"", np.uint8) >= 0xF0).any():
-            found.update(i for i, text in enumerate(texts.to_pylist()) if _RARE.search(text))
+            found.update(i for i, text in enumerate(_strings(texts)) if _RARE.search(text))
         # A space is amid others if the word before it ends, and the word after it begins, with white space. An
         # empty word stands for another space, but for one at either end of a text.
-        empty = np.fromiter((not word for word in words), bool, len(words))
-        white_end = np.fromiter((word[-1:].isspace() for word in words), bool, len(words))
-        white_start = np.fromiter((word[:1].isspace() for word in words), bool, len(words))
+        empty, white_start, white_end = np.zeros((3, len(words)), bool)
+        for i, word in enumerate(words):
+            if not word.isalpha():
+                empty[i], white_start[i], white_end[i] = not word, word[:1].isspace(), word[-1:].isspace()
         before, after = (white_end | empty)[at], (white_start | empty)[at]
         first, last = starts[:-1], starts[1:] - 1
         before[first] &= ~empty[at[first]]

@@ -32,6 +32,22 @@ def test_encoder_equals_the_tokenizer():
     assert encoder.encode(pa.array([], pa.string())) == []
 
 
+def test_words_before_a_stop_are_remembered_as_words():
+    encoder = Encoder(default_tokenizer())
+    encoder.encode(pa.array([" rain rain, rain. été été!"]))
+    assert {"rain", "été"} <= set(encoder.words)
+    assert not {" rain", " été"} & set(encoder.parts)
+
+
+def test_encoder_equals_the_tokenizer_at_word_ends():
+    encoder, plain = Encoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    ends = ["", *",.;:!?'", "'s", ",,", "1", "\n", "\xa0", "×", "ª"]
+    words = ["rain", "I", "été", "ǅ", "ʰ", "漢字", "don't", "ﬁ", "\u0301", "a\u0301", "x2"]
+    texts = [f"{a}{end} {b}{end} {a}" for a in words for b in words for end in ends]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_pieces_are_whole_and_sequences_full(odd_docs):
     pieces = token_pieces(odd_docs, default_tokenizer(), capacity=256)
     rows = pack(pieces, capacity=256, at_once=40).collect()
