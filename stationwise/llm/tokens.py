@@ -17,21 +17,27 @@ from tokenizers import Tokenizer
 
 REMEMBERED = 500_000
 TEXTS_AT_ONCE = 2_000  # how many texts callers should pass together
+WORDS_AT_ONCE = 32  # more take longer to merge
 
 # How byte-level tokenizers split a text into the parts within which they merge bytes.
 _RULE = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
 _PARTS = regex.compile(_RULE.replace("{L}", r"\p{L}").replace("{N}", r"\p{N}"))
 _ASCII_PARTS = re.compile(_RULE.replace("{L}", "A-Za-z").replace("{N}", "0-9"), re.ASCII)  # same, but faster
 # Up to U+1FFFF the classes in that pattern are the same for this library and the tokenizers'.
-_RARE = re.compile("[\U00020000-\U0010ffff]")
+_RARE = "[\U00020000-\U0010ffff]"
 # Latin letters: every Unicode version in use has them as such.
-_LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+# A text of such letters and ASCII falls into words, each after a space, and what else stands between spaces.
+_RUNS = re.compile(f"[{_LATIN}]+| ?[^ {_LATIN}][^ ]*")
+_OTHER = f"^$|[^\\x00-\\x7f{_LATIN}]"
+# White space joins a space before or after it, so texts cannot be cut ahead of a space amid such.
+_WHITE = r"[\x09-\x0d\x1c-\x20\x{85}\p{Z}]"
+_AMID = f"{_WHITE} (?:{_WHITE}|$)"
 # They write printable bytes as the characters of that number, the others as those from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _OTHERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 _BYTES = "".join(chr(_OTHERS.get(b, b)) for b in range(256))
 _SPACE = _BYTES[32]
-_STOPS = {",", ".", ";", ":", "!", "?"}  # each is a part of its own between a letter and a space
 
 
 def default_tokenizer() -> str:
@@ -91,45 +97,58 @@ class Encoder:
             and not before.get("add_prefix_space")
             and not kind.get("normalizer")
             and kind["model"]["type"] == "BPE"
+            and kind["model"]["vocab"].keys() >= set(_BYTES)
         )
         self.special = [t["content"] for t in kind.get("added_tokens", [])]
         self.tokenize = self.tokenizer.model.tokenize
-        ids = np.arange(max(self.tokenizer.get_vocab().values(), default=-1) + 1, dtype="<u4")
-        self.packed = [i.tobytes() for i in ids]
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values(), default=-1) + 1, bool)  # tokens that begin with a space
+        self.spaced[[i for token, i in vocabulary.items() if token[:1] == _SPACE]] = True
         self.parts = _Parts(self._part)
-        self.words = _Parts(self._word)
+        self.words: dict[str, bytes] = {}  # and what follows them up to the next space
 
-    def _after_spaces(self, pieces: list[str]) -> list[bytes]:
-        """The ids of pieces of text that each follow a space, that space included.
+    def _after_spaces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of different pieces of text that each follow a space, that space included; where each piece's begin; how many it has.
 
-        Only words and other parts are remembered, as they come again in other pieces.
+        All pieces are split at once. In the ids each begins with the space, as no piece has one within it.
         """
-        words, parts = self.words, self.parts
-        found = []
-        for piece in pieces:
-            if piece.isalpha():
-                ids = words[piece]
-            elif piece[-1:] in _STOPS and _LETTERS.fullmatch(piece, 0, len(piece) - 1):
-                ids = words[piece[:-1]] + parts[piece[-1]]
+        other = pc.match_substring_regex(pieces, _OTHER)
+        plain = " ".join(["", *_strings(pieces.filter(pc.invert(other)))])
+        runs = _RUNS.findall(plain) + [" " + piece for piece in _strings(pieces.filter(other))]
+        known = [*map(self.words.get, runs)]
+        missing = [i for i, ids in enumerate(known) if ids is None]
+        self._learn(list(dict.fromkeys([runs[i] for i in missing])))
+        for i in missing:
+            known[i] = self.words[runs[i]]
+        if len(self.words) > REMEMBERED:
+            self.words = dict(zip(runs, known))  # frequent words are among the latest
+        ids = np.frombuffer(b"".join(known), "<u4")
+        order = np.argsort(other.to_numpy(zero_copy_only=False), kind="stable")
+        begins, sizes = np.empty((2, len(pieces)), np.int64)
+        begins[order] = found = np.flatnonzero(self.spaced[ids])
+        sizes[order] = np.diff(found, append=len(ids))
+        return ids, begins, sizes
+
+    def _learn(self, runs: list[str]) -> None:
+        """Remembers the ids of ``runs``, with one call of the tokenizer for many words of Latin letters.
+
+        In the ids each word begins with its space, unless the tokenizer has tokens that reach from word to word.
+        """
+        words = [run for run in runs if run.isalpha()]
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            some = words[first : first + WORDS_AT_ONCE]
+            ids = self._part(" " + " ".join(some))
+            begins = (4 * np.flatnonzero(self.spaced[np.frombuffer(ids, "<u4")])).tolist()
+            if len(begins) == len(some):
+                self.words.update(zip(some, [ids[a:b] for a, b in zip(begins, [*begins[1:], len(ids)])]))
             else:
-                ids = b"".join([parts[part] for part in (_ASCII_PARTS if piece.isascii() else _PARTS).findall(" " + piece)])
-            found.append(ids)
-        return found
-
-    def _word(self, word: str) -> bytes:
-        if word.isascii():
-            return self._tokens(_SPACE + word)
-        if _LETTERS.fullmatch(word):
-            return self._part(" " + word)
-        # Unicode versions differ in what a letter is, so a word can still fall into parts.
-        return b"".join([self._part(part) for part in _PARTS.findall(" " + word)])
+                self.words.update((word, self._part(" " + word)) for word in some)
+        for run in runs:
+            if not run.isalpha():
+                self.words[run] = b"".join([self.parts[part] for part in (_ASCII_PARTS if run.isascii() else _PARTS).findall(run)])
 
     def _part(self, part: str) -> bytes:
-        return self._tokens(charmap_decode(part.encode(), "strict", _BYTES)[0])
-
-    def _tokens(self, as_bytes: str) -> bytes:
-        packed = self.packed
-        return b"".join([packed[token.id] for token in self.tokenize(as_bytes)])
+        return _packed([token.id for token in self.tokenize(charmap_decode(part.encode(), "strict", _BYTES)[0])])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers; nothing for an empty or null text.
@@ -144,48 +163,35 @@ class Encoder:
         lists = pc.split_pattern(texts, " ")
         starts = lists.offsets.to_numpy().astype(np.int64)
         coded = lists.flatten().dictionary_encode()
-        words, at = _strings(coded.dictionary), coded.indices.to_numpy().astype(np.int64)
-        whole = self._for_the_tokenizer(texts, words, at, starts)
+        pieces, at = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        ids, begins, sizes = self._after_spaces(pieces)
 
-        ids = self._after_spaces(words)
         firsts, first_at = np.unique(at[starts[:-1]], return_inverse=True)  # these follow no space
-        ids += [b"".join([self.parts[part] for part in _PARTS.findall(words[i])]) for i in firsts]
-        at[starts[:-1]] = len(words) + first_at
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        begins, numbers = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
+        at[starts[:-1]] = len(pieces) + first_at
+        first_ids = [b"".join([self.parts[part] for part in _PARTS.findall(piece)]) for piece in _strings(pieces.take(pa.array(firsts)))]
+        first_sizes = np.fromiter(map(len, first_ids), np.int64, len(first_ids)) // 4
+        begins = np.concatenate([begins, len(ids) + np.cumsum(first_sizes) - first_sizes])
+        sizes = np.concatenate([sizes, first_sizes])
+        ids = np.concatenate([ids, np.frombuffer(b"".join(first_ids), "<u4")])
+
         counts = sizes[at]
         ends = np.cumsum(counts)
-        found = numbers[np.repeat(begins[at] - ends + counts, counts) + np.arange(ends[-1])].tobytes()
+        found = ids[np.repeat(begins[at] - ends + counts, counts) + np.arange(ends[-1])].tobytes()
         cuts = [0, *(4 * ends[starts[1:] - 1]).tolist()]
         out = [found[a:b] for a, b in zip(cuts, cuts[1:])]
-        for i in whole:
+        for i in self._for_the_tokenizer(texts):
             out[i] = self._whole(texts[i].as_py())
         return out
 
     def _whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _for_the_tokenizer(self, texts: pa.Array, words: list[str], at: np.ndarray, starts: np.ndarray) -> set[int]:
+    def _for_the_tokenizer(self, texts: pa.Array) -> set[int]:
         """The texts that cannot be cut ahead of each space."""
-        found: set[int] = set()
-        for special in self.special:
-            found.update(np.flatnonzero(pc.match_substring(texts, special).to_numpy(zero_copy_only=False)).tolist())
+        found = [pc.match_substring(texts, special) for special in self.special] + [pc.match_substring_regex(texts, _AMID)]
         if (np.frombuffer(texts.buffers()[2] or b"", np.uint8) >= 0xF0).any():
-            found.update(i for i, text in enumerate(_strings(texts)) if _RARE.search(text))
-        # A space is amid others if the word before it ends, and the word after it begins, with white space. An
-        # empty word stands for another space, but for one at either end of a text.
-        empty, white_start, white_end = np.zeros((3, len(words)), bool)
-        for i, word in enumerate(words):
-            if not word.isalpha():
-                empty[i], white_start[i], white_end[i] = not word, word[:1].isspace(), word[-1:].isspace()
-        before, after = (white_end | empty)[at], (white_start | empty)[at]
-        first, last = starts[:-1], starts[1:] - 1
-        before[first] &= ~empty[at[first]]
-        after[last] &= ~empty[at[last]]
-        before[last] = False  # the next word is another text's
-        amid = np.flatnonzero(before[:-1] & after[1:])
-        found.update((np.searchsorted(starts, amid, side="right") - 1).tolist())
-        return found
+            found.append(pc.match_substring_regex(texts, _RARE))
+        return {i for matches in found for i in np.flatnonzero(matches.to_numpy(zero_copy_only=False)).tolist()}
 
 
 @cache

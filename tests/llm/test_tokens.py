@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stationwise.llm import packing
+from stationwise.llm import packing, tokens
 from stationwise.llm.packing import best_fit_decreasing, fewest_bins, pack, token_pieces
 from stationwise.llm.token_files import ids_crc32, read_token_files, with_starts, write_token_files
 from stationwise.llm.tokens import Encoder, default_tokenizer
@@ -39,6 +39,21 @@ def test_words_before_a_stop_are_remembered_as_words():
     assert not {" rain", " été"} & set(encoder.parts)
 
 
+def test_new_words_share_calls_of_the_tokenizer(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 300)
+    encoder, plain = Encoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    calls, tokenize = [], encoder.tokenize
+    encoder.tokenize = lambda text: calls.append(text) or tokenize(text)
+    r = random.Random(3)
+    words = ["".join(r.choices("abcdeéà", k=9)) for _ in range(640)]  # made up for this test
+    for some in (words[:320], words[320:], words[:320]):
+        text = " " + " ".join(some)
+        [ids] = encoder.encode(pa.array([text]))
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(calls) < 100
+    assert len(encoder.words) <= 640
+
+
 def test_encoder_equals_the_tokenizer_at_word_ends():
     encoder, plain = Encoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
     ends = ["", *",.;:!?'", "'s", ",,", "1", "\n", "\xa0", "×", "ª"]
