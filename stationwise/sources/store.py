@@ -66,13 +66,13 @@ def overwrite_months(readings: DataFrame, path: str) -> None:
     """Replaces whole months of the table at ``path``: those that ``readings`` has rows of.
 
     ``readings`` may come from the table itself. New files are written beside the old ones and take their place
-    when all of them are there. Other months keep their files.
+    when all of them are there. Other months keep their files. A month is one sorted file, or several if it is large.
+    Finding ranges for them, as ``write_current`` does, would work out all ``readings`` twice.
     """
-    order = [PARTITION, "station_id", "dateutc"]
     (
         with_month(readings.select(*READING_COLUMNS))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        .hint("rebalance", PARTITION)
+        .sortWithinPartitions(PARTITION, "station_id", "dateutc")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)

@@ -4,11 +4,13 @@ import datetime as dt
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from stationwise.operators.current import current_readings
 from stationwise.plans import ingest_jobs
 from stationwise.plans.ingest_jobs import IngestPaths, incremental_ingest_reports
 from stationwise.schema import REPORT_SCHEMA
-from stationwise.sources.store import read_table, write_current
+from stationwise.sources.store import overwrite_months, read_table, write_current
 from tests.helpers import readings
 
 
@@ -55,6 +57,15 @@ def test_only_changed_months_are_written(spark, tmp_path):
     assert files(paths.table) == after
 
 
+def test_merged_months_are_worked_out_once(spark, tmp_path):
+    worked_out = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: worked_out.add(1) or value, "double")
+    rows = readings(spark, [dict(dateutc=f"2025-0{month}-0{day} 00:00:00", tempf=50.0) for month in (3, 1, 2) for day in (2, 1)])
+    overwrite_months(rows.withColumn("tempf", counted("tempf")), str(tmp_path / "table"))
+    assert len(stored(spark, str(tmp_path / "table"))) == 6
+    assert worked_out.value == 6
+
+
 def test_no_reports(spark, tmp_path):
     paths = IngestPaths(str(tmp_path / "landed"), str(tmp_path / "table"), str(tmp_path / "rejected"))
     write_current(readings(spark, [dict(dateutc="2025-01-01 00:00:00")]), paths.table)
